@@ -1,9 +1,11 @@
 """Codecs for wire trades: JSON objects ``{price, currency, ts, volume}``.
 
 Decoding never fails a job.  A value that is null, empty, not valid UTF-8 or
-not a JSON object decodes to four NULLs, and a field of the wrong JSON type
-becomes NULL without touching the others.  All parsing is Spark's own JSON
-reader (``from_json``) and Variant functions, so it runs inside the JVM.
+not a complete JSON object decodes to four NULLs, and a field of the wrong JSON
+type becomes NULL without touching the others.  Values are parsed once into
+Spark's VARIANT (``try_parse_json``), which keeps each field's JSON type, so
+a quoted number can be told from a number and absent from null; everything
+runs inside the JVM.
 """
 
 from __future__ import annotations
@@ -13,9 +15,6 @@ from pyspark.sql import functions as F
 
 from tickbars.functions.timefmt import iso_to_timestamp
 
-# Reject NaN/Infinity literals as invalid JSON and quoted "NaN" as non-numbers.
-_JSON_OPTIONS = {"allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
-
 # A quoted number the relay writes: decimal or scientific notation, whole text.
 NUMERIC_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
@@ -42,6 +41,19 @@ def variant_string(v: Column) -> Column:
     return F.when(variant_is_string(v), F.variant_get(v, "$", "string"))
 
 
+# The four wire fields, each kept as a variant so its JSON type can be checked.
+_WIRE_FIELDS = "struct<ts: variant, price: variant, currency: variant, volume: variant>"
+
+
+def wire_fields(text: Column) -> Column:
+    """The wire fields of JSON text as ``struct<ts, price, currency, volume>`` of variants.
+
+    NULL when the text is not a complete, valid JSON object (truncated text
+    included); an absent key is a SQL NULL field and JSON null a variant null.
+    """
+    return F.try_variant_get(F.try_parse_json(text), "$", _WIRE_FIELDS)
+
+
 def decode_trade(text: Column, numeric: str = "double", coerce: bool = False) -> Column:
     """Decode wire-trade JSON text into ``struct<ts, price, currency, volume>``.
 
@@ -49,24 +61,28 @@ def decode_trade(text: Column, numeric: str = "double", coerce: bool = False) ->
     ``volume`` are JSON numbers of type ``numeric`` (``double`` or ``float``);
     with ``coerce`` a JSON string holding a whole decimal or scientific number is
     accepted too, as the relay writes them.  ``currency`` is a JSON string.
+    Any other JSON type gives NULL for that field only.
     """
-    number_type = "string" if coerce else numeric
-    schema = f"struct<ts: string, price: {number_type}, currency: variant, volume: {number_type}>"
-    d = F.from_json(text, schema, _JSON_OPTIONS)
+    return decode_fields(wire_fields(text), numeric=numeric, coerce=coerce)
+
 
-    def number(field: str) -> Column:
-        raw = d[field]
-        if not coerce:
-            return raw
-        return F.when(raw.rlike(NUMERIC_TEXT), raw.try_cast(numeric))
+def decode_fields(d: Column, numeric: str = "double", coerce: bool = False) -> Column:
+    """``decode_trade`` applied to the output of ``wire_fields``."""
+
+    def number(v: Column) -> Column:
+        value = F.when(variant_is_number(v), F.variant_get(v, "$", numeric))
+        if coerce:
+            quoted = variant_string(v)
+            value = value.when(quoted.rlike(NUMERIC_TEXT), quoted.try_cast(numeric))
+        return value
 
     return F.when(
         d.isNotNull(),
         F.struct(
-            iso_to_timestamp(d["ts"]).alias("ts"),
-            number("price").alias("price"),
+            iso_to_timestamp(variant_string(d["ts"])).alias("ts"),
+            number(d["price"]).alias("price"),
             variant_string(d["currency"]).alias("currency"),
-            number("volume").alias("volume"),
+            number(d["volume"]).alias("volume"),
         ),
     )
 
@@ -77,8 +93,20 @@ def decode_trade_strings(text: Column) -> Column:
     A JSON string gives its content, a JSON number the text of its value, and
     null or an absent key gives NULL.
     """
-    schema = "struct<price: string, currency: string, ts: string, volume: string>"
-    return F.from_json(text, schema, _JSON_OPTIONS)
+    d = wire_fields(text)
+
+    def as_text(v: Column) -> Column:
+        return F.when(~F.is_variant_null(v), F.variant_get(v, "$", "string"))
+
+    return F.when(
+        d.isNotNull(),
+        F.struct(
+            as_text(d["price"]).alias("price"),
+            as_text(d["currency"]).alias("currency"),
+            as_text(d["ts"]).alias("ts"),
+            as_text(d["volume"]).alias("volume"),
+        ),
+    )
 
 
 def encode_trade(price: Column, currency: Column, ts_text: Column, volume: Column) -> Column:
