@@ -135,3 +135,70 @@ def window_bounds(df: DataFrame, size: str = "5 seconds", ts: str = "ts") -> Dat
         F.col("_w.start").alias("window_start"),
         F.col("_w.end").alias("window_end"),
     )
+
+
+def candle_state(
+    df: DataFrame,
+    size: str,
+    by: Sequence[str] = (),
+    ts: str = "ts",
+    price: str = "price",
+    tiebreak: Sequence[str] = (),
+) -> DataFrame:
+    """Candles that can be merged with later ones: each keeps the order keys of
+    its open and close trades (``open_key``, ``close_key``)."""
+    key = order_key(ts, tiebreak, price)
+    out = (
+        df.where(F.col(ts).isNotNull())
+        .groupBy(*by, F.window(ts, size).alias("window"))
+        .agg(
+            F.min_by(price, key).alias("open"),
+            F.max_by(price, key).alias("close"),
+            F.max(price).alias("max"),
+            F.min(price).alias("min"),
+            F.min(key).alias("open_key"),
+            F.max(key).alias("close_key"),
+        )
+    )
+    return out.select(
+        *by,
+        F.col("window.start").alias("window_start"),
+        F.col("window.end").alias("window_end"),
+        "open",
+        "close",
+        "max",
+        "min",
+        "open_key",
+        "close_key",
+    )
+
+
+def merge_candle_state(states: Sequence[DataFrame], by: Sequence[str] = ()) -> DataFrame:
+    """Merge candle states of the same windows, as if computed over all their trades at once.
+
+    Merging is associative, commutative and idempotent: merging a state with
+    itself, or with a replay of the same trades, changes nothing.
+    """
+    union = states[0]
+    for s in states[1:]:
+        union = union.unionByName(s)
+    return union.groupBy(*by, "window_start", "window_end").agg(
+        F.min_by("open", "open_key").alias("open"),
+        F.max_by("close", "close_key").alias("close"),
+        F.max("max").alias("max"),
+        F.min("min").alias("min"),
+        F.min("open_key").alias("open_key"),
+        F.max("close_key").alias("close_key"),
+    ).select(*by, "window_start", "window_end", "open", "close", "max", "min", "open_key", "close_key")
+
+
+def closed_window_rows(df: DataFrame, watermark: str, size: str = "5 seconds", ts: str = "ts") -> DataFrame:
+    """Rows a windowed stream drops as late under ``watermark`` (ISO-8601 instant).
+
+    A row is late when the end of its window is at or before the watermark;
+    being older than the watermark alone is not enough.  Adds ``window_end``
+    and ``watermark``.
+    """
+    mark = F.to_timestamp(F.lit(watermark))
+    bounded = window_bounds(df, size, ts)
+    return bounded.where(F.col("window_end") <= mark).drop("window_start").withColumn("watermark", mark)
