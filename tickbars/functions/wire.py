@@ -93,7 +93,11 @@ def decode_trade_strings(text: Column) -> Column:
     A JSON string gives its content, a JSON number the text of its value, and
     null or an absent key gives NULL.
     """
-    d = wire_fields(text)
+    return strings_from_fields(wire_fields(text))
+
+
+def strings_from_fields(d: Column) -> Column:
+    """``decode_trade_strings`` applied to the output of ``wire_fields``."""
 
     def as_text(v: Column) -> Column:
         return F.when(~F.is_variant_null(v), F.variant_get(v, "$", "string"))

@@ -35,6 +35,17 @@ _ELEMENT = "struct<p: variant, s: variant, t: variant, v: variant>"
 TRADE_COLUMNS = ("price", "currency", "ts", "volume")
 
 
+def _explode_positions(df: DataFrame, array_col: str, keep: tuple[str, ...]) -> DataFrame:
+    """``keep`` columns plus ``pos`` and ``_e`` for every element of ``array_col``.
+
+    ``posexplode_outer`` followed by a filter on the position, rather than
+    ``posexplode``: for the latter the optimizer infers a ``size(array) > 0``
+    filter and pushes it beneath the projections, which repeats the whole JSON
+    parse and cut inside the filter.
+    """
+    return df.select(*keep, F.posexplode_outer(array_col).alias("pos", "_e")).where(F.col("pos").isNotNull())
+
+
 def parse_frames(frames: DataFrame) -> DataFrame:
     """Add ``doc`` (the frame as VARIANT, NULL when not JSON), ``data`` and ``elements``.
 
@@ -121,7 +132,7 @@ def normalize(frames: DataFrame, strict: bool = False, extra: tuple[str, ...] =
     ``pos`` is the 0-based index of the trade in its frame's data array.
     """
     cut = with_cut(parse_frames(frames), strict)
-    exploded = cut.select("frame_id", *extra, F.posexplode("kept").alias("pos", "_e"))
+    exploded = _explode_positions(cut, "kept", ("frame_id", *extra))
     return exploded.select("frame_id", "pos", *_trade_fields(F.col("_e"), strict), *extra)
 
 
@@ -151,7 +162,7 @@ def trade_frames(frames: DataFrame) -> DataFrame:
 def flatten(frames: DataFrame) -> DataFrame:
     """One row per data element of each trade frame: ``frame_id, pos, element`` (its JSON text)."""
     parsed = frames.select("frame_id", F.try_variant_get(F.try_parse_json("value"), "$.data", "array<variant>").alias("_a"))
-    return parsed.select("frame_id", F.posexplode("_a").alias("pos", "_e")).select(
+    return _explode_positions(parsed, "_a", ("frame_id",)).select(
         "frame_id", "pos", F.to_json("_e").alias("element")
     )
 
@@ -160,7 +171,7 @@ def element_times(frames: DataFrame) -> DataFrame:
     """Every data element that is an object with an integer ``t`` inside years 1-9999:
     ``frame_id, pos, t, iso`` (``t`` as UTC text, truncated to the second)."""
     parsed = frames.select("frame_id", F.try_variant_get(F.try_parse_json("value"), "$.data", "array<variant>").alias("_a"))
-    elems = parsed.select("frame_id", F.posexplode("_a").alias("pos", "_e"))
+    elems = _explode_positions(parsed, "_a", ("frame_id",))
     t = F.try_variant_get(F.col("_e"), "$.t", "variant")
     is_object = F.try_variant_get(F.col("_e"), "$", _ELEMENT).isNotNull()
     t_ms = F.try_variant_get(t, "$", "bigint")

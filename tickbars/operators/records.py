@@ -14,7 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickbars.functions.timefmt import timestamp_to_iso
-from tickbars.functions.wire import decode_trade, decode_trade_strings, encode_trade, utf8_text
+from tickbars.functions.wire import (
+    decode_fields,
+    encode_trade,
+    strings_from_fields,
+    utf8_text,
+    wire_fields,
+)
 
 RECORD_ID = ("topic", "partition", "offset")
 
@@ -36,15 +42,21 @@ def value_utf8(records: DataFrame, keep: Sequence[str] = RECORD_ID) -> DataFrame
 def decode_typed(
     records: DataFrame, keep: Sequence[str] = RECORD_ID, numeric: str = "double", coerce: bool = False
 ) -> DataFrame:
-    """``keep`` columns plus the wire trade ``ts, price, currency, volume`` of each value."""
-    d = decode_trade(utf8_text(F.col("value")), numeric=numeric, coerce=coerce)
-    return records.select(*keep, d.alias("_d")).select(*keep, "_d.ts", "_d.price", "_d.currency", "_d.volume")
+    """``keep`` columns plus the wire trade ``ts, price, currency, volume`` of each value.
+
+    The value is parsed once into a column of its own; the typed fields are
+    read from it in a second projection, so the parse is not repeated per field.
+    """
+    parsed = records.select(*keep, wire_fields(utf8_text(F.col("value"))).alias("_w"))
+    d = decode_fields(F.col("_w"), numeric=numeric, coerce=coerce)
+    return parsed.select(*keep, d.alias("_d")).select(*keep, "_d.ts", "_d.price", "_d.currency", "_d.volume")
 
 
 def decode_strings(records: DataFrame, keep: Sequence[str] = RECORD_ID) -> DataFrame:
     """``keep`` columns plus the four wire fields read as text."""
-    d = decode_trade_strings(utf8_text(F.col("value")))
-    return records.select(*keep, d.alias("_d")).select(*keep, "_d.price", "_d.currency", "_d.ts", "_d.volume")
+    parsed = records.select(*keep, wire_fields(utf8_text(F.col("value"))).alias("_w"))
+    d = strings_from_fields(F.col("_w"))
+    return parsed.select(*keep, d.alias("_d")).select(*keep, "_d.price", "_d.currency", "_d.ts", "_d.volume")
 
 
 def decode_variant(records: DataFrame, keep: Sequence[str] = RECORD_ID, name: str = "payload") -> DataFrame:
@@ -88,9 +100,10 @@ def validate(records: DataFrame) -> DataFrame:
     value as UTF-8 text.
     """
     text = utf8_text(F.col("value"))
-    decoded = records.select("partition", "offset", "timestamp", "value", text.alias("text")).withColumn(
-        "_d", decode_trade(F.col("text"))
+    parsed = records.select("partition", "offset", "timestamp", "value", text.alias("text")).withColumn(
+        "_w", wire_fields(F.col("text"))
     )
+    decoded = parsed.withColumn("_d", decode_fields(F.col("_w")))
     reason = (
         F.when(F.col("value").isNull() | (F.length(F.col("value")) == 0), F.lit("null_value"))
         .when(F.col("text").isNull(), F.lit("bad_utf8"))
