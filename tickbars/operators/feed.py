@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from tickbars.functions.timefmt import END_EPOCH_MS, MIN_EPOCH_MS, epoch_ms_to_iso, epoch_ms_to_second
 from tickbars.functions.wire import variant_is_number
+from tickbars.operators.parsed import with_parsed
 
 # Raw trade keys, each kept as a variant so that absent (SQL NULL), JSON null
 # and the JSON type of each value can be told apart.
@@ -53,10 +54,9 @@ def parse_frames(frames: DataFrame) -> DataFrame:
     null); ``elements`` is the array of raw trades as structs of variants
     (NULL unless data is an array; an element that is not an object is NULL).
     """
-    doc = F.try_parse_json(F.col("value"))
+    parsed = with_parsed(frames, frames.columns, "doc", F.try_parse_json(F.col("value")))
     return (
-        frames.withColumn("doc", doc)
-        .withColumn("data", F.variant_get(F.col("doc"), "$.data", "variant"))
+        parsed.withColumn("data", F.variant_get(F.col("doc"), "$.data", "variant"))
         .withColumn("_raw", F.try_variant_get(F.col("doc"), "$.data", "array<variant>"))
         .withColumn("elements", F.transform("_raw", lambda e: F.try_variant_get(e, "$", _ELEMENT)))
     )

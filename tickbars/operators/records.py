@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickbars.functions.timefmt import timestamp_to_iso
+from tickbars.operators.parsed import with_parsed
 from tickbars.functions.wire import (
     decode_fields,
     encode_trade,
@@ -45,23 +46,23 @@ def decode_typed(
     """``keep`` columns plus the wire trade ``ts, price, currency, volume`` of each value.
 
     The value is parsed once into a column of its own; the typed fields are
-    read from it in a second projection, so the parse is not repeated per field.
+    read from it, so the parse is not repeated per field or by later filters.
     """
-    parsed = records.select(*keep, wire_fields(utf8_text(F.col("value"))).alias("_w"))
+    parsed = with_parsed(records, keep, "_w", wire_fields(utf8_text(F.col("value"))))
     d = decode_fields(F.col("_w"), numeric=numeric, coerce=coerce)
     return parsed.select(*keep, d.alias("_d")).select(*keep, "_d.ts", "_d.price", "_d.currency", "_d.volume")
 
 
 def decode_strings(records: DataFrame, keep: Sequence[str] = RECORD_ID) -> DataFrame:
     """``keep`` columns plus the four wire fields read as text."""
-    parsed = records.select(*keep, wire_fields(utf8_text(F.col("value"))).alias("_w"))
+    parsed = with_parsed(records, keep, "_w", wire_fields(utf8_text(F.col("value"))))
     d = strings_from_fields(F.col("_w"))
     return parsed.select(*keep, d.alias("_d")).select(*keep, "_d.price", "_d.currency", "_d.ts", "_d.volume")
 
 
 def decode_variant(records: DataFrame, keep: Sequence[str] = RECORD_ID, name: str = "payload") -> DataFrame:
     """``keep`` columns plus the value parsed as schemaless JSON (VARIANT), NULL when unreadable."""
-    return records.select(*keep, F.try_parse_json(utf8_text(F.col("value"))).alias(name))
+    return with_parsed(records, keep, name, F.try_parse_json(utf8_text(F.col("value"))))
 
 
 def key_text(key: Column) -> Column:
@@ -100,9 +101,8 @@ def validate(records: DataFrame) -> DataFrame:
     value as UTF-8 text.
     """
     text = utf8_text(F.col("value"))
-    parsed = records.select("partition", "offset", "timestamp", "value", text.alias("text")).withColumn(
-        "_w", wire_fields(F.col("text"))
-    )
+    texts = records.select("partition", "offset", "timestamp", "value", text.alias("text"))
+    parsed = with_parsed(texts, texts.columns, "_w", wire_fields(F.col("text")))
     decoded = parsed.withColumn("_d", decode_fields(F.col("_w")))
     reason = (
         F.when(F.col("value").isNull() | (F.length(F.col("value")) == 0), F.lit("null_value"))
