@@ -12,13 +12,14 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    # A session zone with a half-hour offset: results must not depend on it.
+    # A session zone with a daylight-saving gap inside the data's dates (2025-03-09):
+    # results must not depend on it.
     session = (
         SparkSession.builder.master("local[4]")
         .appName("tickbars-tests")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.session.timeZone", "Asia/Kolkata")
+        .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.driver.memory", "4g")
         .getOrCreate()
     )

@@ -1,8 +1,11 @@
 """Time conversions that give the same answer in every session time zone.
 
-Spark formats and parses ``TIMESTAMP`` values in the session zone.  Wire trades
-carry UTC wall-clock text without an offset, so these helpers go through
-``TIMESTAMP_NTZ`` or an explicit ``Z`` offset instead.
+Spark formats and parses ``TIMESTAMP`` values in the session zone, and
+``date_format`` first converts even a ``TIMESTAMP_NTZ`` value to the session
+zone (shifting wall-clock times that fall in a daylight-saving gap).  Wire
+trades carry UTC wall-clock text without an offset, so text is made from a
+whole-second ``TIMESTAMP_NTZ`` cast to string, and parsed with an explicit
+``Z`` offset.
 """
 
 from __future__ import annotations
@@ -25,14 +28,20 @@ def _ntz_epoch() -> Column:
     return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
+def _epoch_seconds_to_iso(seconds: Column) -> Column:
+    # 'yyyy-MM-dd HH:mm:ss' for whole seconds in years 1-9999; the blank becomes 'T'.
+    text = F.timestamp_add("SECOND", seconds, _ntz_epoch()).cast("string")
+    return F.overlay(text, F.lit("T"), 11, 1)
+
+
 def epoch_ms_to_iso(ms: Column) -> Column:
     """Epoch milliseconds to UTC text ``yyyy-MM-ddTHH:mm:ss``, truncated toward earlier time."""
-    return F.date_format(F.timestamp_add("MILLISECOND", ms, _ntz_epoch()), ISO_SECONDS)
+    return _epoch_seconds_to_iso(F.floor(ms / F.lit(1000)))
 
 
 def timestamp_to_iso(ts: Column) -> Column:
-    """A ``TIMESTAMP`` to its UTC wall-clock text with whole seconds."""
-    return F.date_format(F.timestamp_add("MICROSECOND", F.unix_micros(ts), _ntz_epoch()), ISO_SECONDS)
+    """A ``TIMESTAMP`` to its UTC wall-clock text with whole seconds (truncated)."""
+    return _epoch_seconds_to_iso(F.unix_seconds(ts))
 
 
 def iso_to_timestamp(text: Column) -> Column:
