@@ -160,3 +160,17 @@ def test_console_preview_prints_untruncated_rows(work_dir):
     )
     out = subprocess.run([sys.executable, "-c", script], capture_output=True, text=True, timeout=300, cwd=sys.path[0])
     assert long_symbol in out.stdout
+
+
+def test_late_trade_alert_counts_rows_and_alerts(spark, work_dir):
+    # Publish time is `offset` seconds after BASE; the second record's trade is 20 s older than that.
+    land(spark, f"{work_dir}/in/1", [(1, 1, 10), (30, 10, 11), (31, 31, 12), (32, 0, 0, b"AAA", b"{bad")])
+    alert = jobs.LateTradeAlert(spark)
+    run_rows(jobs.trade_lags(stream_folder(spark, f"{work_dir}/in", "topic_records")), alert, f"{work_dir}/ck")
+    assert (alert.rows.value, alert.alerts.value) == (4, 1)
+
+
+def test_preview_keeps_what_it_printed(spark, work_dir):
+    land(spark, f"{work_dir}/in/1", [(i, i, float(i)) for i in range(30)])
+    jobs.run_preview(stream_folder(spark, f"{work_dir}/in", "topic_records"), f"{work_dir}/preview", f"{work_dir}/ck", rows=5)
+    assert spark.read.parquet(f"{work_dir}/preview").count() == 5

@@ -192,3 +192,58 @@ def run_ingest_frames(frames: DataFrame, topic_archive: str, quarantine: str, ch
             batch.unpersist()
 
     return run_batches(frames.dropDuplicates(["frame_id"]), land, checkpoint)
+
+
+def run_preview(stream: DataFrame, preview: str, checkpoint: str, rows: int = 20) -> RunResult:
+    """Print up to ``rows`` rows of every micro-batch, untruncated, on the driver's console.
+
+    The printed rows are also appended to ``preview`` (one folder per batch
+    id), so a run leaves a record of what a watcher saw.
+    """
+
+    def show(batch: DataFrame, batch_id: int) -> None:
+        shown = batch.limit(rows)
+        shown.persist()
+        try:
+            shown.show(rows, truncate=False)
+            shown.write.mode("overwrite").parquet(f"{preview}/batch={batch_id}")
+        finally:
+            shown.unpersist()
+
+    return run_batches(stream, show, checkpoint)
+
+
+class LateTradeAlert:
+    """Row callback: raise an alert for each trade published later than the watermark allows.
+
+    An example of per-row user code for ``writeStream.foreach``.  Each task
+    opens its own handle in ``open``; alerts go to the executor log and are
+    counted in two accumulators that the driver can read after the run.
+    """
+
+    def __init__(self, spark, late_ms: int = 10_000):
+        self.late_ms = late_ms
+        self.rows = spark.sparkContext.accumulator(0)
+        self.alerts = spark.sparkContext.accumulator(0)
+
+    def open(self, partition_id: int, epoch_id: int) -> bool:
+        import logging
+
+        self._log = logging.getLogger("tickbars.alerts")
+        return True
+
+    def process(self, row) -> None:
+        self.rows.add(1)
+        if row.lag_ms is not None and row.lag_ms > self.late_ms:
+            self.alerts.add(1)
+            self._log.info("late trade %s at %s/%s: %d ms", row.currency, row.partition, row.offset, row.lag_ms)
+
+    def close(self, error) -> None:
+        if error is not None:
+            raise error
+
+
+def trade_lags(stream: DataFrame, topic: str = "trades") -> DataFrame:
+    """Decoded trades of ``topic`` with their publish lag in milliseconds."""
+    decoded = records.decode_typed(records.on_topic(stream, topic), keep=("partition", "offset", "timestamp"))
+    return decoded.select("partition", "offset", "currency", records.publish_lag_ms().alias("lag_ms"))
