@@ -73,3 +73,18 @@ def test_lag_quantiles_within_rank_error(spark):
         assert r.records == len(lags[r.currency])
         for q, est in ((0.5, r.p50_ms), (0.95, r.p95_ms), (0.99, r.p99_ms)):
             assert _ranks_ok(lags[r.currency], est, q)
+
+
+def test_frame_lag_quantiles_within_rank_error(spark):
+    from tickbars.plans import feed
+
+    data_dir = os.path.join(data_root(), "sf0.01")
+    lags = {}
+    for r in feed._delivery_lags(spark, data_dir).collect():
+        lags.setdefault(r.currency, []).append(r.lag_ms)
+    out = feed.frame_lag_quantiles(spark, data_dir).collect()
+    assert {r.currency for r in out} == set(lags)
+    for r in out:
+        assert r.trades == len(lags[r.currency])
+        for q, est in ((0.5, r.p50_ms), (0.95, r.p95_ms), (0.99, r.p99_ms)):
+            assert _ranks_ok(lags[r.currency], est, q)

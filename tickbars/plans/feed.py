@@ -76,13 +76,23 @@ def feed_reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def feed_delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per symbol: delay between each trade's own time and its frame's arrival."""
+def _delivery_lags(spark: SparkSession, data_dir: str) -> DataFrame:
     trades = feed.normalize(_frames(spark, data_dir), strict=False, extra=("received_at",))
-    lags = trades.select(
+    return trades.select(
         "frame_id", "pos", "currency", (F.unix_millis(F.col("received_at")) - F.col("t_ms")).alias("lag_ms")
     ).distinct()
-    return stats.lag_summary(lags, ("currency",), F.col("lag_ms"), "trades")
+
+
+def feed_delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per symbol: delay between each trade's own time and its frame's arrival."""
+    return stats.lag_summary(_delivery_lags(spark, data_dir), ("currency",), F.col("lag_ms"), "trades")
+
+
+def frame_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per symbol: trade count and approximate median, 95th and 99th percentile arrival delay."""
+    return stats.approx_quantiles(
+        _delivery_lags(spark, data_dir), ("currency",), F.col("lag_ms"), {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}, "trades"
+    )
 
 
 def frames_to_candles(spark: SparkSession, data_dir: str) -> DataFrame:

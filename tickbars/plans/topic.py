@@ -163,3 +163,24 @@ def log_compact_retain(spark: SparkSession, data_dir: str) -> DataFrame:
 def offset_gap_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic partition: offset range, records, missing offsets and repeated rows."""
     return topic_log.offset_coverage(_records(spark, data_dir))
+
+
+def topic_key_skew(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records per record key and topic, with the key's share of the topic's records.
+
+    Shows hot keys before they unbalance a shuffle keyed by symbol.  Copies of
+    a record count once; NULL keys form their own row.
+    """
+    unique = _records(spark, data_dir).select("topic", "partition", "offset", "key").distinct()
+    per_key = unique.groupBy("topic", "key").agg(
+        F.count(F.lit(1)).alias("records"), F.count_distinct("partition").alias("partitions")
+    )
+    totals = unique.groupBy("topic").agg(F.count(F.lit(1)).alias("_topic_records"))
+    return per_key.join(totals, "topic").select(
+        "topic",
+        "key",
+        records.key_text(F.col("key")).alias("key_text"),
+        "records",
+        "partitions",
+        (F.col("records") / F.col("_topic_records")).alias("share"),
+    )
