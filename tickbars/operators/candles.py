@@ -113,10 +113,12 @@ def multi_interval(
     """Candles at several resolutions in one table, with an ``interval`` column.
 
     Only the finest interval reads the trades; each coarser one is rolled up
-    from the finest candles, so the raw data is scanned and shuffled once.
-    Each interval must divide the next (minute, hour, day do).
+    from the finest candles.  The finest candles are checkpointed (eagerly, to
+    the session's checkpoint folder) so the raw data is scanned and shuffled
+    once however many resolutions are derived.  They number symbols x windows,
+    not trades.  Each interval must divide the next (minute, hour, day do).
     """
-    finest = ohlc(df, intervals[0], by=by, ts=ts, price=price, tiebreak=tiebreak)
+    finest = ohlc(df, intervals[0], by=by, ts=ts, price=price, tiebreak=tiebreak).checkpoint()
     parts = [finest.select(F.lit(intervals[0]).alias("interval"), *finest.columns)]
     for size in intervals[1:]:
         coarse = rollup(finest, size, by)
