@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickbars.operators import candles, records, stats, topic_log
@@ -169,18 +169,22 @@ def topic_key_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records per record key and topic, with the key's share of the topic's records.
 
     Shows hot keys before they unbalance a shuffle keyed by symbol.  Copies of
-    a record count once; NULL keys form their own row.
+    a record count once; NULL keys form their own row.  The archive is read
+    once: distinct offsets are counted per (topic, partition, key), rolled up
+    per key, and the topic totals come from a window over that small result.
     """
-    unique = _records(spark, data_dir).select("topic", "partition", "offset", "key").distinct()
-    per_key = unique.groupBy("topic", "key").agg(
-        F.count(F.lit(1)).alias("records"), F.count_distinct("partition").alias("partitions")
+    per_partition = _records(spark, data_dir).groupBy("topic", "partition", "key").agg(
+        F.count_distinct("offset").alias("_n")
     )
-    totals = unique.groupBy("topic").agg(F.count(F.lit(1)).alias("_topic_records"))
-    return per_key.join(totals, "topic").select(
+    per_key = per_partition.groupBy("topic", "key").agg(
+        F.sum("_n").cast("bigint").alias("records"), F.count(F.lit(1)).alias("partitions")
+    )
+    topic_total = F.sum("records").over(Window.partitionBy("topic"))
+    return per_key.select(
         "topic",
         "key",
         records.key_text(F.col("key")).alias("key_text"),
         "records",
         "partitions",
-        (F.col("records") / F.col("_topic_records")).alias("share"),
+        (F.col("records") / topic_total).alias("share"),
     )
