@@ -104,3 +104,12 @@ def test_encode_then_decode_round_trip(spark):
     assert got == want
     first = enc.where("seq = 2").first().value.decode()
     assert first == '{"price":null,"currency":null,"ts":"2024-01-01T00:00:01","volume":null}'
+
+
+def test_variant_decode_can_fail_on_invalid_json(spark):
+    import pytest
+
+    good = records_df(spark, ['{"a": 1}', None])
+    assert records.decode_variant(good, fail_on_invalid=True).count() == 2
+    with pytest.raises(Exception):
+        records.decode_variant(records_df(spark, ["{bad"]), fail_on_invalid=True).collect()

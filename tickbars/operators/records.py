@@ -60,9 +60,21 @@ def decode_strings(records: DataFrame, keep: Sequence[str] = RECORD_ID) -> DataF
     return parsed.select(*keep, d.alias("_d")).select(*keep, "_d.price", "_d.currency", "_d.ts", "_d.volume")
 
 
-def decode_variant(records: DataFrame, keep: Sequence[str] = RECORD_ID, name: str = "payload") -> DataFrame:
-    """``keep`` columns plus the value parsed as schemaless JSON (VARIANT), NULL when unreadable."""
-    return with_parsed(records, keep, name, F.try_parse_json(utf8_text(F.col("value"))))
+def decode_variant(
+    records: DataFrame, keep: Sequence[str] = RECORD_ID, name: str = "payload", fail_on_invalid: bool = False
+) -> DataFrame:
+    """``keep`` columns plus the value parsed as schemaless JSON (VARIANT).
+
+    Unreadable values (null, empty, invalid UTF-8 or invalid JSON) give NULL;
+    with ``fail_on_invalid`` a value that is present but not valid JSON fails
+    the job instead, for pipelines that must stop on bad input.
+    """
+    text = utf8_text(F.col("value"))
+    if fail_on_invalid:
+        parsed = F.when(F.col("value").isNotNull(), F.parse_json(F.coalesce(text, F.col("value").cast("string"))))
+    else:
+        parsed = F.try_parse_json(text)
+    return with_parsed(records, keep, name, parsed)
 
 
 def key_text(key: Column) -> Column:
