@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tickbars.operators import records
@@ -113,3 +115,23 @@ def test_variant_decode_can_fail_on_invalid_json(spark):
     assert records.decode_variant(good, fail_on_invalid=True).count() == 2
     with pytest.raises(Exception):
         records.decode_variant(records_df(spark, ["{bad"]), fail_on_invalid=True).collect()
+
+
+symbols = st.one_of(st.none(), st.text(alphabet=st.characters(codec="utf-8", exclude_categories=("Cs",)), max_size=12))
+numbers = st.one_of(st.none(), st.floats(allow_nan=False, allow_infinity=False, width=64))
+seconds = st.integers(-62135596800, 253402300799)
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.tuples(seconds, symbols, numbers, numbers), min_size=1, max_size=30))
+def test_decode_inverts_encode(spark, trades):
+    rows = [
+        (i, dt.datetime.fromtimestamp(0, dt.timezone.utc) + dt.timedelta(seconds=s), c, p, v)
+        for i, (s, c, p, v) in enumerate(trades)
+    ]
+    df = spark.createDataFrame(rows, "seq bigint, ts timestamp, currency string, price double, volume double")
+    enc = records.encode_keyed(df, keep=("seq",)).withColumnRenamed("seq", "offset")
+    back = records.decode_typed(enc, keep=("offset",))
+    got = sorted(tuple(r) for r in back.select("offset", F.unix_seconds("ts"), "currency", "price", "volume").collect())
+    want = sorted(tuple(r) for r in df.select("seq", F.unix_seconds("ts"), "currency", "price", "volume").collect())
+    assert got == want
