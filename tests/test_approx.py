@@ -4,7 +4,6 @@ import math
 import os
 
 import duckdb
-from pyspark.sql import functions as F
 
 from tests.conftest import data_root
 from tickbars.plans import ticks, topic

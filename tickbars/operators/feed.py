@@ -33,8 +33,6 @@ from tickbars.operators.parsed import with_parsed
 # and the JSON type of each value can be told apart.
 _ELEMENT = "struct<p: variant, s: variant, t: variant, v: variant>"
 
-TRADE_COLUMNS = ("price", "currency", "ts", "volume")
-
 
 def _explode_positions(df: DataFrame, array_col: str, keep: tuple[str, ...]) -> DataFrame:
     """``keep`` columns plus ``pos`` and ``_e`` for every element of ``array_col``.
