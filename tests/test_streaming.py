@@ -174,3 +174,24 @@ def test_preview_keeps_what_it_printed(spark, work_dir):
     land(spark, f"{work_dir}/in/1", [(i, i, float(i)) for i in range(30)])
     jobs.run_preview(stream_folder(spark, f"{work_dir}/in", "topic_records"), f"{work_dir}/preview", f"{work_dir}/ck", rows=5)
     assert spark.read.parquet(f"{work_dir}/preview").count() == 5
+
+
+def test_clock_quarantine_lists_what_the_guard_leaves_out(spark, work_dir):
+    bad_clock = wire(10 ** 6, 1.0)  # event time far ahead of the publish time
+    land(spark, f"{work_dir}/in/1", [(1, 1, 10), (2, 2, 11, b"AAA", bad_clock), (3, 30, 12)])
+    jobs.run_clock_quarantine(stream_folder(spark, f"{work_dir}/in", "topic_records"), f"{work_dir}/q", f"{work_dir}/ck")
+    out = spark.read.parquet(f"{work_dir}/q").collect()
+    assert [(r.offset, r.ahead_ms) for r in out] == [(2, (10 ** 6 - 2) * 1000)]
+
+
+def test_candle_table_merge_replay_changes_nothing(spark, work_dir):
+    from tickbars.streaming import candle_table
+
+    land(spark, f"{work_dir}/d1", [(1, 1, 10), (2, 61, 11), (3, 62, 9)])
+    land(spark, f"{work_dir}/d2", [(4, 0, 7), (5, 63, 12)])
+    d1, d2 = spark.read.parquet(f"{work_dir}/d1"), spark.read.parquet(f"{work_dir}/d2")
+    candle_table.merge_delivery(spark, d1, None, f"{work_dir}/v1")
+    v2 = candle_table.merge_delivery(spark, d2, f"{work_dir}/v1", f"{work_dir}/v2")
+    v3 = candle_table.merge_delivery(spark, d2, f"{work_dir}/v2", f"{work_dir}/v3")
+    rows = lambda df: sorted((r.s - B, r.open, r.close, r.max, r.min) for r in df.select(F.unix_seconds("window_start").alias("s"), "open", "close", "max", "min").collect())
+    assert rows(v2) == rows(v3) == [(0, 7.0, 10.0, 10.0, 7.0), (60, 11.0, 12.0, 12.0, 9.0)]

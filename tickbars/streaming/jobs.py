@@ -52,6 +52,24 @@ def run_trade_candles(stream: DataFrame, sink: str, checkpoint: str, **kwargs) -
     return run_to_files(trade_candles(stream, **kwargs), sink, checkpoint)
 
 
+def clock_quarantine(stream: DataFrame, topic: str = "trades", allowance_seconds: int = 60) -> DataFrame:
+    """Records whose event time runs more than ``allowance_seconds`` ahead of their publish time.
+
+    The companion of ``trade_candles(clock_allowance_seconds=...)``: the records
+    the candle stream leaves out, with the lead in milliseconds.
+    """
+    decoded = records.decode_typed(
+        records.on_topic(stream, topic), keep=("partition", "offset", "timestamp", "value")
+    )
+    flagged = records.ahead_of_publish(decoded, allowance_seconds)
+    return flagged.select("partition", "offset", "ts", "timestamp", "ahead_ms", "value")
+
+
+def run_clock_quarantine(stream: DataFrame, sink: str, checkpoint: str, **kwargs) -> RunResult:
+    """Append records with implausibly early publish times to a quarantine table."""
+    return run_to_files(clock_quarantine(stream, **kwargs), sink, checkpoint)
+
+
 def frame_candles(frames: DataFrame, size: str = "5 seconds", watermark: str = "10 seconds") -> DataFrame:
     """Per-symbol candles from a stream of feed frames under lenient normalisation.
 
