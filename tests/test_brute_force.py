@@ -1,4 +1,4 @@
-"""Queries without reference SQL against brute-force Python over the sf0.01 tables.
+"""Queries without reference SQL against brute-force Python, at sf0.01 and on the odd tables.
 
 Records are decoded one by one with the standard ``json`` module and compared
 with what the Spark jobs return, numbers by value.
@@ -17,9 +17,9 @@ from tests.conftest import data_root
 from tickbars.plans import feed, streams, ticks, topic
 
 
-@pytest.fixture(scope="module")
-def data_dir():
-    return os.path.join(data_root(), "sf0.01")
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def data_dir(request):
+    return os.path.join(data_root(), request.param)
 
 
 def _rows(data_dir, name):
