@@ -22,7 +22,7 @@ NORMALIZED = ("frame_id", "pos", "price", "currency", "ts", "volume")
 
 
 def _frames(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "feed_frames")
+    return read_table(spark, data_dir, "feed_frames", spread=True)
 
 
 def frames_guard(spark: SparkSession, data_dir: str) -> DataFrame:

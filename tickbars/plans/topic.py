@@ -24,13 +24,15 @@ RETENTION_MS = 172_800_000  # two days
 CLOCK_ALLOWANCE_SECONDS = 60
 
 
-def _records(spark: SparkSession, data_dir: str, topic: str | None = None) -> DataFrame:
-    return records.on_topic(read_table(spark, data_dir, "topic_records"), topic)
+def _records(spark: SparkSession, data_dir: str, topic: str | None = None, parses: bool = True) -> DataFrame:
+    """The archive, optionally one topic.  ``parses`` marks jobs that decode values,
+    whose input is spread over every core when it arrives in too few splits."""
+    return records.on_topic(read_table(spark, data_dir, "topic_records", spread=parses), topic)
 
 
 def value_utf8_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's value as UTF-8 text, flagged when the bytes are not valid UTF-8."""
-    return records.value_utf8(_records(spark, data_dir)).distinct()
+    return records.value_utf8(_records(spark, data_dir, parses=False)).distinct()
 
 
 def decode_typed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +63,7 @@ def decode_variant(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedupe_topic_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive with re-landed copies removed."""
-    return _records(spark, data_dir).distinct()
+    return _records(spark, data_dir, parses=False).distinct()
 
 
 def key_payload_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,22 +149,22 @@ def relay_coerce_candles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_compact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive compacted to the latest live record per key and partition."""
-    return topic_log.compact(_records(spark, data_dir))
+    return topic_log.compact(_records(spark, data_dir, parses=False))
 
 
 def log_retain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records published within two days before the retention instant."""
-    return topic_log.retain(_records(spark, data_dir), RETENTION_AS_OF, RETENTION_MS).distinct()
+    return topic_log.retain(_records(spark, data_dir, parses=False), RETENTION_AS_OF, RETENTION_MS).distinct()
 
 
 def log_compact_retain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compaction, then retention of the surviving records."""
-    return topic_log.retain(topic_log.compact(_records(spark, data_dir)), RETENTION_AS_OF, RETENTION_MS)
+    return topic_log.retain(topic_log.compact(_records(spark, data_dir, parses=False)), RETENTION_AS_OF, RETENTION_MS)
 
 
 def offset_gap_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic partition: offset range, records, missing offsets and repeated rows."""
-    return topic_log.offset_coverage(_records(spark, data_dir))
+    return topic_log.offset_coverage(_records(spark, data_dir, parses=False))
 
 
 def topic_key_skew(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,7 +175,7 @@ def topic_key_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     once: distinct offsets are counted per (topic, partition, key), rolled up
     per key, and the topic totals come from a window over that small result.
     """
-    per_partition = _records(spark, data_dir).groupBy("topic", "partition", "key").agg(
+    per_partition = _records(spark, data_dir, parses=False).groupBy("topic", "partition", "key").agg(
         F.count_distinct("offset").alias("_n")
     )
     per_key = per_partition.groupBy("topic", "key").agg(

@@ -12,9 +12,21 @@ from pyspark.sql import DataFrame, SparkSession
 from tickbars.schemas import TABLE_SCHEMAS
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Batch read of table ``name`` from ``folder``."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
+    """Batch read of table ``name`` from ``folder``.
+
+    With ``spread``, a scan that yields fewer splits than the cluster has task
+    slots (a small table in one Parquet row group, say) is redistributed
+    round-robin, so CPU-heavy work after it, such as JSON parsing, uses every
+    core.  A large table already arrives in more splits than slots and is left
+    as it is: no shuffle is added where the input is already parallel.
+    """
+    df = spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+    if spread:
+        slots = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < slots:
+            df = df.repartition(slots)
+    return df
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
