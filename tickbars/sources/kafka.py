@@ -10,11 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def topic_options(servers: str, topic: str, starting_offsets: str = "earliest", **extra: str) -> dict[str, str]:
+def topic_options(
+    servers: str, topic: str, starting_offsets: str = "earliest", min_partitions: int | None = None, **extra: str
+) -> dict[str, str]:
     """Reader options for one topic.
 
     ``earliest`` starts a new query at the first retained record; once a
     checkpoint exists, Spark resumes from the offsets saved in it instead.
+    ``min_partitions`` splits large topic partitions into more Spark tasks, so
+    a topic with few partitions still decodes on every core.
     """
     opts = {
         "kafka.bootstrap.servers": servers,
@@ -22,6 +26,8 @@ def topic_options(servers: str, topic: str, starting_offsets: str = "earliest",
         "startingOffsets": starting_offsets,
         "failOnDataLoss": "false",
     }
+    if min_partitions:
+        opts["minPartitions"] = str(min_partitions)
     opts.update(extra)
     return opts
 

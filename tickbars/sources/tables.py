@@ -29,17 +29,30 @@ def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False
     return df
 
 
-def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_table(
+    spark: SparkSession,
+    folder: str,
+    name: str,
+    max_files_per_trigger: int | None = None,
+    spread: bool = False,
+) -> DataFrame:
     """Read table ``name`` in ``folder`` as a stream of appended files.
 
     A file stream watches a folder, so the table is selected with a glob filter
     on its file name.  New files that land in the folder are picked up by later
-    runs on the same checkpoint.
+    runs on the same checkpoint.  With ``spread``, when the files present now
+    give fewer splits than task slots, each micro-batch is redistributed
+    round-robin before the work that follows (see ``read_table``).
     """
     reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("pathGlobFilter", f"{name}.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    stream = reader.parquet(folder)
+    if spread:
+        slots = spark.sparkContext.defaultParallelism
+        if read_table(spark, folder, name).rdd.getNumPartitions() < slots:
+            stream = stream.repartition(slots)
+    return stream
 
 
 def stream_folder(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
