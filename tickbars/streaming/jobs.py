@@ -9,6 +9,7 @@ de-duplication state and watermark intact.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -105,7 +106,7 @@ def run_relay_to_kafka(stream: DataFrame, source_topic: str, destination_topic:
     """Relay into a live Kafka topic (needs the Kafka connector)."""
     out = relay_strings(stream, source_topic, destination_topic)
     return run_to_files(
-        out, "", checkpoint, fmt="kafka", options={"kafka.bootstrap.servers": servers, "topic": destination_topic}
+        out, None, checkpoint, fmt="kafka", options={"kafka.bootstrap.servers": servers, "topic": destination_topic}
     )
 
 
@@ -245,8 +246,6 @@ class LateTradeAlert:
         self.alerts = spark.sparkContext.accumulator(0)
 
     def open(self, partition_id: int, epoch_id: int) -> bool:
-        import logging
-
         self._log = logging.getLogger("tickbars.alerts")
         return True
 

@@ -41,21 +41,26 @@ def _finish(query: StreamingQuery) -> RunResult:
 
 def run_to_files(
     df: DataFrame,
-    path: str,
+    path: str | None,
     checkpoint: str,
     output_mode: str = "append",
     fmt: str = "parquet",
     options: dict[str, str] | None = None,
 ) -> RunResult:
-    """Drain the available input into a file sink (exactly once through its commit log)."""
+    """Drain the available input into a sink of format ``fmt``.
+
+    File sinks (``path`` given) commit each batch exactly once through their
+    own log; other sinks, such as ``kafka``, take their target from ``options``.
+    """
     writer = (
         df.writeStream.format(fmt)
         .outputMode(output_mode)
-        .option("path", path)
         .option("checkpointLocation", checkpoint)
         .options(**(options or {}))
         .trigger(availableNow=True)
     )
+    if path is not None:
+        writer = writer.option("path", path)
     return _finish(writer.start())
 
 
