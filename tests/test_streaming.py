@@ -195,3 +195,18 @@ def test_candle_table_merge_replay_changes_nothing(spark, work_dir):
     v3 = candle_table.merge_delivery(spark, d2, f"{work_dir}/v2", f"{work_dir}/v3")
     rows = lambda df: sorted((r.s - B, r.open, r.close, r.max, r.min) for r in df.select(F.unix_seconds("window_start").alias("s"), "open", "close", "max", "min").collect())
     assert rows(v2) == rows(v3) == [(0, 7.0, 10.0, 10.0, 7.0), (60, 11.0, 12.0, 12.0, 9.0)]
+
+
+def test_backlog_read_in_one_run_keeps_rows_a_delivery_would_drop(spark, work_dir):
+    """The same three deliveries read as a backlog, one file per micro-batch, in a single run.
+
+    The late-row filter uses the previous micro-batch's watermark, so the row at
+    2 s (seq 5) lands in a batch whose watermark is still 6 s and is kept.
+    """
+    land(spark, f"{work_dir}/in/1", [(1, 1, 10), (2, 4, 9), (3, 5, 20), (4, 16, 30)])
+    land(spark, f"{work_dir}/in/2", [(5, 2, 99), (6, 5, 21), (7, 30, 40)])
+    land(spark, f"{work_dir}/in/3", [(8, 3, 77), (9, 31, 41)])
+    stream = stream_folder(spark, f"{work_dir}/in", "topic_records", max_files_per_trigger=1)
+    jobs.run_trade_candles(stream, f"{work_dir}/out", f"{work_dir}/ck")
+    first = [r for r in candle_rows(spark, f"{work_dir}/out") if r[0] == 0]
+    assert first == [(0, 10.0, 9.0, 99.0, 9.0)]
