@@ -210,3 +210,14 @@ def test_backlog_read_in_one_run_keeps_rows_a_delivery_would_drop(spark, work_di
     jobs.run_trade_candles(stream, f"{work_dir}/out", f"{work_dir}/ck")
     first = [r for r in candle_rows(spark, f"{work_dir}/out") if r[0] == 0]
     assert first == [(0, 10.0, 9.0, 99.0, 9.0)]
+
+
+def test_local_copies_are_dropped_before_the_shuffle(spark):
+    from tickbars.operators.copies import drop_local_copies
+
+    # One record copied 500 times plus 20 distinct ones, all in one input partition.
+    rows = [(b"k", b"hot", "t", 0, 1, BASE, 0)] * 500 + [(b"k", b"v", "t", 0, 100 + i, BASE, 0) for i in range(20)]
+    df = spark.createDataFrame(rows, RECORD).coalesce(1)
+    local = drop_local_copies(df, ["topic", "partition", "offset"])
+    assert local.count() == 21
+    assert sorted(r.offset for r in local.collect()) == [1] + list(range(100, 120))

@@ -1,0 +1,45 @@
+"""Drop copies of a record on the map side, before any shuffle.
+
+A stream's ``dropDuplicates`` has no partial step: every copy of a record
+travels to the one task that owns its id, so a record copied into a large
+share of the input would load one task with that share.  This pass removes
+copies that arrive together in one Arrow batch of an input task (vectorised,
+no per-row Python), so at most one copy per batch reaches the shuffle.  The
+stateful ``dropDuplicates`` after it still removes copies across batches,
+tasks and runs.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+
+def _first_of_each(ids: list[str]):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows < 2:
+                yield batch
+                continue
+            table = pa.Table.from_batches([batch])
+            index = pa.array(range(table.num_rows), pa.int64())
+            firsts = table.select(ids).append_column("_row", index).group_by(ids, use_threads=False).aggregate(
+                [("_row", "min")]
+            )["_row_min"]
+            if len(firsts) == table.num_rows:
+                yield batch
+            else:
+                yield from table.take(firsts).to_batches()
+
+    return run
+
+
+def drop_local_copies(df: DataFrame, ids: Sequence[str]) -> DataFrame:
+    """``df`` without copies (equal ``ids``) that share an Arrow batch of an input task.
+
+    Copies must agree in every column, as re-landed records do; which copy is
+    kept does not matter.
+    """
+    return df.mapInArrow(_first_of_each(list(ids)), df.schema)

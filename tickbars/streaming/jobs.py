@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickbars.operators import candles, feed, records
+from tickbars.operators.copies import drop_local_copies
 from tickbars.schemas import TOPIC_RECORD_COLUMNS
 from tickbars.streaming.runner import RunResult, run_batches, run_to_files
 
@@ -92,7 +93,7 @@ def relay_strings(stream: DataFrame, source_topic: str, destination_topic: str)
     """
     if destination_topic == source_topic:
         raise ValueError(f"relay destination must differ from its source topic {source_topic!r}")
-    unique = records.on_topic(stream, source_topic).dropDuplicates(["partition", "offset"])
+    unique = unique_records(records.on_topic(stream, source_topic))
     return records.encode_unkeyed(records.decode_strings(unique, keep=()))
 
 
@@ -112,7 +113,7 @@ def run_relay_to_kafka(stream: DataFrame, source_topic: str, destination_topic:
 
 def decoded_messages(stream: DataFrame, topic: str = "trades") -> DataFrame:
     """Each record once with its position, key text and value as schemaless JSON."""
-    unique = records.on_topic(stream, topic).dropDuplicates(["partition", "offset"])
+    unique = unique_records(records.on_topic(stream, topic))
     return records.decode_variant(
         unique.withColumn("key_text", records.key_text(F.col("key"))),
         keep=("partition", "offset", "timestamp", "key_text"),
@@ -123,11 +124,15 @@ def decoded_messages(stream: DataFrame, topic: str = "trades") -> DataFrame:
 def unique_records(stream: DataFrame) -> DataFrame:
     """Drop copies of a record, identified by topic, partition and offset.
 
-    The ids seen are kept in the checkpointed state store for as long as the
-    query lives, so a copy is dropped however late it arrives, across runs and
-    restarts.  For large id sets configure the RocksDB state store provider.
+    Copies that arrive together are dropped on the map side first
+    (``drop_local_copies``), so a heavily copied record cannot overload the
+    task that owns its id.  The ids seen are kept in the checkpointed state
+    store for as long as the query lives, so a copy is dropped however late it
+    arrives, across runs and restarts.  For large id sets configure the
+    RocksDB state store provider.
     """
-    return stream.dropDuplicates(["topic", "partition", "offset"])
+    ids = ["topic", "partition", "offset"]
+    return drop_local_copies(stream, ids).dropDuplicates(ids)
 
 
 def latest_changes(stream: DataFrame) -> DataFrame:
@@ -210,7 +215,8 @@ def run_ingest_frames(frames: DataFrame, topic_archive: str, quarantine: str, ch
         finally:
             batch.unpersist()
 
-    return run_batches(frames.dropDuplicates(["frame_id"]), land, checkpoint)
+    unique = drop_local_copies(frames, ["frame_id"]).dropDuplicates(["frame_id"])
+    return run_batches(unique, land, checkpoint)
 
 
 def run_preview(stream: DataFrame, preview: str, checkpoint: str, rows: int = 20) -> RunResult:
