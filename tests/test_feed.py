@@ -8,6 +8,7 @@ from tickbars.operators import feed
 G = '{"p":1.5,"s":"AAA","t":1000,"v":2}'
 g = (1.5, "AAA", "1970-01-01T00:00:01", 2.0)
 
+# Made-up feed frames for the test; several are deliberately malformed.
 FRAMES = [
     (1, '{"type":"trade","data":[{"p":1.5,"s":"AAA","t":1704067201999,"v":2,"c":["1"]},{"p":2,"s":"BBB","t":1704067202000,"v":0.5}]}'),
     (2, '{"type":"ping"}'),

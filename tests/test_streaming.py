@@ -105,6 +105,7 @@ def test_relay_refuses_its_own_topic(spark):
 
 
 def test_relay_writes_unkeyed_string_records(spark, work_dir):
+    # Made-up records; the second value is deliberately broken JSON.
     land(spark, f"{work_dir}/in/1", [(1, 1, 185.5), (1, 1, 185.5), (2, 2, 0, b"AAA", b"{bad")])
     jobs.run_relay_to_archive(stream_folder(spark, f"{work_dir}/in", "topic_records"), "trades", "relay", f"{work_dir}/out", f"{work_dir}/ck")
     out = spark.read.parquet(f"{work_dir}/out")
@@ -119,6 +120,7 @@ def test_relay_writes_unkeyed_string_records(spark, work_dir):
 
 
 def test_ingest_replay_does_not_repeat_frames(spark, work_dir):
+    # Made-up frames; frame 2 is deliberately broken JSON and frame 1 is landed twice.
     frames = [(1, "{\"data\":[{\"p\":1,\"s\":\"A\",\"t\":1000,\"v\":2}]}"), (2, "{bad"), (1, "{\"data\":[{\"p\":1,\"s\":\"A\",\"t\":1000,\"v\":2}]}")]
     df = spark.createDataFrame(frames, "frame_id bigint, value string").withColumn("received_at", F.timestamp_seconds(F.lit(5)))
     df.select("frame_id", "received_at", "value").coalesce(1).write.parquet(f"{work_dir}/in/1")

@@ -11,6 +11,7 @@ from tickbars.operators import records
 T = "2024-01-01T00:00:01"
 T_INSTANT = dt.datetime(2024, 1, 1, 0, 0, 1, tzinfo=dt.timezone.utc)
 
+# Made-up wire values for the test; several are deliberately broken JSON.
 VALUES = [
     '{"price": 185.5, "currency": "AAA", "ts": "T", "volume": 10}',
     '{"price": 43210.123, "currency": "B", "ts": "T", "volume": 1e-05}',
@@ -88,6 +89,7 @@ def test_variant_keeps_unknown_keys(spark):
 
 
 def test_utf8_check(spark):
+    # Made-up values; b"\xc3\x28" is a deliberately invalid UTF-8 sequence.
     df = spark.createDataFrame([(0, b"ok"), (1, b""), (2, b"\xc3\x28"), (3, None)], "offset bigint, value binary")
     out = {r.offset: (r.valid, r.text) for r in records.value_utf8(df, keep=("offset",)).collect()}
     assert out == {0: (True, "ok"), 1: (True, ""), 2: (False, None), 3: (None, None)}
