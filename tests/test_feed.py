@@ -94,3 +94,23 @@ def test_normalisation_needs_no_shuffle(spark):
     plan = feed.normalize(frames_df(spark))._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
     assert "PythonUDF" not in plan and "EvalPython" not in plan
+
+
+def test_frames_landed_in_a_topic(spark):
+    from tickbars.sources.frames import PARTITION_SHIFT, frames_from_records
+
+    # Made-up topic records, each holding one frame; the last is deliberately not UTF-8.
+    data = [
+        (None, FRAMES[0][1].encode(), "feed", 0, 7, 0),
+        (None, FRAMES[0][1].encode(), "feed", 0, 7, 0),
+        (None, FRAMES[7][1].encode(), "feed", 1, 7, 0),
+        (None, b"\xff{", "feed", 1, 8, 0),
+    ]
+    records = spark.createDataFrame(data, "key binary, value binary, topic string, partition int, offset bigint, timestampType int").withColumn(
+        "timestamp", F.timestamp_seconds(F.lit(1704067210))
+    )
+    frames = frames_from_records(records, "feed")
+    trades = feed.normalize(frames.distinct()).select("frame_id", "pos", "price").collect()
+    assert sorted(tuple(r) for r in trades) == [(7, 0, 1.5), (7, 1, 2.0), (PARTITION_SHIFT + 7, 0, 1.5)]
+    rejected = {r.frame_id: r.pos for r in feed.rejects(frames.distinct()).collect()}
+    assert rejected == {PARTITION_SHIFT + 7: 1, PARTITION_SHIFT + 8: None}
