@@ -21,8 +21,10 @@ def spark_rows(df: DataFrame) -> list[tuple]:
     cols = []
     for f in df.schema.fields:
         c = F.col(f"`{f.name}`")
-        if isinstance(f.dataType, (T.TimestampType, T.TimestampNTZType)):
-            c = F.unix_micros(c.cast("timestamp")) if isinstance(f.dataType, T.TimestampType) else F.unix_micros(c.cast("timestamp"))
+        if isinstance(f.dataType, T.TimestampType):
+            c = F.unix_micros(c)
+        elif isinstance(f.dataType, T.TimestampNTZType):
+            c = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), c)
         elif isinstance(f.dataType, T.BinaryType):
             c = F.hex(c)
         elif isinstance(f.dataType, T.DateType):
