@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickbars.functions.timefmt import timestamp_to_iso
-from tickbars.operators.parsed import with_parsed
 from tickbars.functions.wire import (
     decode_fields,
     encode_trade,
@@ -22,11 +21,13 @@ from tickbars.functions.wire import (
     utf8_text,
     wire_fields,
 )
+from tickbars.operators.parsed import with_parsed
 
 RECORD_ID = ("topic", "partition", "offset")
 
 
 def on_topic(records: DataFrame, topic: str | None) -> DataFrame:
+    """The records of one topic (all records when ``topic`` is None); the filter reaches the scan."""
     return records if topic is None else records.where(F.col("topic") == F.lit(topic))
 
 
