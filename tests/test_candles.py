@@ -149,3 +149,11 @@ def test_one_shuffle_and_no_python(spark):
     plan = candles.ohlc(trades(spark, F4), "5 seconds", tiebreak=("seq",))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
     assert "EvalPython" not in plan
+
+
+def test_rows_of_closed_windows_are_reported_late(spark):
+    # Watermark 6 s: the window [0, 5) is closed, [5, 10) is still open.
+    df = trades(spark, [(1, 2, "A", 1.0), (2, 4, "A", 1.0), (3, 5, "A", 1.0), (4, 9, "A", 1.0)])
+    late = candles.closed_window_rows(df, (BASE + dt.timedelta(seconds=6)).isoformat(), "5 seconds")
+    got = sorted((r.seq, r.we - B, r.wm - B) for r in late.select("seq", F.unix_seconds("window_end").alias("we"), F.unix_seconds("watermark").alias("wm")).collect())
+    assert got == [(1, 5, 6), (2, 5, 6)]
