@@ -24,3 +24,15 @@ def test_topic_reader_options_start_at_earliest():
 
 def test_topic_writer_options():
     assert kafka_options("b:1", "trades_strings") == {"kafka.bootstrap.servers": "b:1", "topic": "trades_strings"}
+
+
+def test_run_writes_the_job_result(work_dir):
+    import os
+
+    from tests.conftest import data_root
+
+    out = f"{work_dir}/candles"
+    args = [sys.executable, "-m", "tickbars", "run", "ohlc_5s", os.path.join(data_root(), "sf0.001"), out]
+    done = subprocess.run(args, capture_output=True, text=True, timeout=300)
+    assert done.returncode == 0, done.stderr[-2000:]
+    assert any(name.endswith(".parquet") for name in os.listdir(out))
