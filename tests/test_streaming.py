@@ -223,3 +223,16 @@ def test_local_copies_are_dropped_before_the_shuffle(spark):
     local = drop_local_copies(df, ["topic", "partition", "offset"])
     assert local.count() == 21
     assert sorted(r.offset for r in local.collect()) == [1] + list(range(100, 120))
+
+
+def test_frames_landed_in_a_topic_stream_into_candles(spark, work_dir):
+    from tickbars.sources.frames import frames_from_records
+
+    # Made-up frames published one per record; offset 3 is deliberately broken JSON.
+    frame = '{{"data":[{{"p":{p},"s":"AAA","t":{t},"v":1}}]}}'
+    values = [(1, frame.format(p=10, t=1000)), (2, frame.format(p=12, t=3000)), (3, "{bad"), (4, frame.format(p=30, t=60000))]
+    land(spark, f"{work_dir}/in/1", [(o, 0, 0, None, v.encode()) for o, v in values], topic="feed")
+    frames = frames_from_records(stream_folder(spark, f"{work_dir}/in", "topic_records"), "feed")
+    run_to_files(jobs.frame_candles(frames), f"{work_dir}/out", f"{work_dir}/ck")
+    # Trade times are epoch milliseconds near 0, so the closed window is [1970-01-01T00:00:00, +5 s).
+    assert candle_rows(spark, f"{work_dir}/out") == [(-B, 10.0, 12.0, 12.0, 10.0)]
