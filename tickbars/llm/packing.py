@@ -62,11 +62,15 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, capacity: int, keep_ids:
     return docs.select("doc_id", F.explode(pieces(F.col("text").cast("string"))).alias("p")).select("doc_id", "p.*")
 
 
-def best_fit(lengths: np.ndarray, items: list[int], bins: list[list[int]], capacity: int) -> list[list[int]]:
+def filled(lengths: list[int], bin_: list[int]) -> int:
+    return sum(map(lengths.__getitem__, bin_))
+
+
+def best_fit(lengths: list[int], items: list[int], bins: list[list[int]], capacity: int) -> list[list[int]]:
     """Put ``items``, longest first, each into the fullest bin that still has room, or into a new one."""
-    room = sorted((capacity - int(lengths[b].sum()), i) for i, b in enumerate(bins))
+    room = sorted((capacity - filled(lengths, b), i) for i, b in enumerate(bins))
     for item in sorted(items, key=lambda i: -lengths[i]):
-        length = int(lengths[item])
+        length = lengths[item]
         at = bisect_left(room, (length, -1))
         if at < len(room):
             free, into = room.pop(at)
@@ -78,14 +82,14 @@ def best_fit(lengths: np.ndarray, items: list[int], bins: list[list[int]], capac
     return bins
 
 
-def quality(lengths: np.ndarray, bins: list[list[int]], capacity: int) -> tuple[int, float]:
+def quality(lengths: list[int], bins: list[list[int]]) -> tuple[int, int]:
     """Fewer bins are better; among equals, the one with fuller full bins, which leaves more room together."""
-    return -len(bins), sum((int(lengths[b].sum()) / capacity) ** 2 for b in bins)
+    return -len(bins), sum(filled(lengths, b) ** 2 for b in bins)
 
 
-def crossover(lengths: np.ndarray, one: list[list[int]], other: list[list[int]], capacity: int, rng) -> list[list[int]]:
+def crossover(lengths: list[int], one: list[list[int]], other: list[list[int]], capacity: int, rng) -> list[list[int]]:
     """Inject some of ``other``'s well-filled bins whole into ``one``; best-fit what they displace."""
-    full = [b for b in other if lengths[b].sum() >= WELL_FILLED * capacity] or other
+    full = [b for b in other if filled(lengths, b) >= WELL_FILLED * capacity] or other
     injected = [list(full[i]) for i in rng.permutation(len(full))[: max(1, len(full) // 2)]]
     taken = {item for b in injected for item in b}
     kept, displaced = [], []
@@ -97,32 +101,30 @@ def crossover(lengths: np.ndarray, one: list[list[int]], other: list[list[int]],
     return best_fit(lengths, displaced, injected + kept, capacity)
 
 
-def mutate(lengths: np.ndarray, bins: list[list[int]], capacity: int, rng) -> list[list[int]]:
+def mutate(lengths: list[int], bins: list[list[int]], capacity: int, rng) -> list[list[int]]:
     """Empty the least filled bin and a few others, and pack their pieces again."""
-    least = min(range(len(bins)), key=lambda i: lengths[bins[i]].sum())
+    least = min(range(len(bins)), key=lambda i: filled(lengths, bins[i]))
     opened = {least, *rng.integers(0, len(bins), 1 + len(bins) // 20).tolist()}
     loose = [item for i in opened for item in bins[i]]
     return best_fit(lengths, loose, [list(b) for i, b in enumerate(bins) if i not in opened], capacity)
 
 
-def evolve(lengths: np.ndarray, population: list[list[list[int]]], capacity: int, seed: int) -> list[list[list[int]]]:
+def evolve(lengths: list[int], solutions: list[list[list[int]]], capacity: int, seed: int) -> list[list[list[int]]]:
     """Run some generations on one island and return its solutions, best first."""
     rng = np.random.default_rng(seed)
-    bound = -(-int(lengths.sum()) // capacity)
-    while len(population) < POPULATION:
-        population.append(mutate(lengths, population[0], capacity, rng))
-
-    def rank(bins: list[list[int]]) -> tuple[int, float]:
-        return quality(lengths, bins, capacity)
-
+    bound = -(-sum(lengths) // capacity)
+    while len(solutions) < POPULATION:
+        solutions = [*solutions, mutate(lengths, solutions[0], capacity, rng)]
+    population = sorted(((quality(lengths, bins), bins) for bins in solutions), reverse=True)
     for _ in range(GENERATIONS):
-        population.sort(key=rank, reverse=True)
-        if len(population[0]) <= bound:
+        if len(population[0][1]) <= bound:
             break
         one, other = rng.choice(max(2, POPULATION // 2), 2, replace=False)
-        child = crossover(lengths, population[one], population[other], capacity, rng)
-        population[-1] = mutate(lengths, child, capacity, rng)
-    return sorted(population, key=rank, reverse=True)
+        child = crossover(lengths, population[one][1], population[other][1], capacity, rng)
+        child = mutate(lengths, child, capacity, rng)
+        population[-1] = quality(lengths, child), child
+        population.sort(reverse=True)
+    return [bins for _, bins in population]
 
 
 def _bin_of_each(bins: list[list[int]], count: int) -> np.ndarray:
@@ -153,12 +155,12 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
 
     @F.pandas_udf("array<int>")
     def first_solution(lengths: pd.Series) -> pd.Series:
-        return lengths.map(lambda n: _bin_of_each(best_fit(np.asarray(n), list(range(len(n))), [], capacity), len(n)))
+        return lengths.map(lambda n: _bin_of_each(best_fit(n.tolist(), list(range(len(n))), [], capacity), len(n)))
 
     @F.pandas_udf("array<array<int>>")
     def island(lengths: pd.Series, solutions: pd.Series, seed: pd.Series) -> pd.Series:
         def run(n, known, seed):
-            best = evolve(np.asarray(n), [_bins(np.asarray(s)) for s in known], capacity, seed)
+            best = evolve(n.tolist(), [_bins(np.asarray(s)) for s in known], capacity, seed)
             return [_bin_of_each(bins, len(n)) for bins in best[:2]]
 
         return pd.Series([run(*row) for row in zip(lengths, solutions, seed)])
@@ -168,10 +170,11 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     tokens = F.aggregate("lengths", F.lit(0).cast("bigint"), lambda a, b: a + b)
     solved = staged(solved.withColumn("open", F.array_max("solution") + 1 > F.ceil(tokens / capacity)), "packing-first")
     evolving = solved.where("open").select("pack_group", "lengths", F.array("solution").alias("solutions"))
+    tasks = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     for epoch in range(EPOCHS):
         islands = evolving.withColumn("island", F.explode(F.sequence(F.lit(1), F.lit(ISLANDS))))
         seed = F.pmod(F.xxhash64("pack_group", "island", F.lit(epoch)), F.lit(1 << 31))
-        evolved = islands.repartition("pack_group", "island").withColumn("solutions", island("lengths", "solutions", seed))
+        evolved = islands.repartition(tasks, "pack_group", "island").withColumn("solutions", island("lengths", "solutions", seed))
         evolving = evolved.groupBy("pack_group").agg(
             F.first("lengths").alias("lengths"), F.flatten(F.collect_list("solutions")).alias("solutions")
         )
