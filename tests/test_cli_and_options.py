@@ -36,3 +36,19 @@ def test_run_writes_the_job_result(work_dir):
     done = subprocess.run(args, capture_output=True, text=True, timeout=300)
     assert done.returncode == 0, done.stderr[-2000:]
     assert any(name.endswith(".parquet") for name in os.listdir(out))
+
+
+def test_second_stream_run_resumes(spark, work_dir):
+    import os
+
+    from tests.conftest import data_root
+
+    source = spark.read.parquet(f"{data_root()}/sf0.001/topic_records.parquet").where("topic = 'trades'").limit(50)
+    counts = []
+    for run in (1, 2):
+        source.coalesce(1).write.mode("append").parquet(f"{work_dir}/topic_records.parquet")
+        args = [sys.executable, "-m", "tickbars", "stream", "relay", work_dir, f"{work_dir}/out", f"{work_dir}/checkpoint"]
+        done = subprocess.run(args, capture_output=True, text=True, timeout=300, env=os.environ)
+        assert done.returncode == 0, done.stderr[-2000:]
+        counts.append(spark.read.parquet(f"{work_dir}/out").count())
+    assert counts[0] > 0 and counts[0] == counts[1]

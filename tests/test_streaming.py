@@ -95,7 +95,7 @@ def test_latest_table_ignores_arrival_order(spark, work_dir):
     jobs.run_latest_table(stream_folder(spark, f"{work_dir}/in", "topic_records"), table, ck)
     land(spark, f"{work_dir}/in/2", [(1, 1, 0, b"A", b"a1"), (2, 2, 0, b"B", b"b2"), (3, 3, 0, b"C", b"c3"), (4, 4, 0, None, b"x")], topic="t")
     jobs.run_latest_table(stream_folder(spark, f"{work_dir}/in", "topic_records"), table, ck)
-    out = {bytes(r.key): bytes(r.value) for r in jobs.read_latest_version(spark, table).collect()}
+    out = {bytes(r.key): bytes(r.value) for r in jobs.read_latest_table(spark, table).collect()}
     assert out == {b"A": b"a5", b"": b"e", b"C": b"c3"}
 
 
@@ -164,18 +164,19 @@ def test_console_preview_prints_untruncated_rows(work_dir):
     assert long_symbol in out.stdout
 
 
-def test_late_trade_alert_counts_rows_and_alerts(spark, work_dir):
+def test_each_late_trade_leaves_one_alert(spark, work_dir):
     # Publish time is `offset` seconds after BASE; the second record's trade is 20 s older than that.
     land(spark, f"{work_dir}/in/1", [(1, 1, 10), (30, 10, 11), (31, 31, 12), (32, 0, 0, b"AAA", b"{bad")])
-    alert = jobs.LateTradeAlert(spark)
-    run_rows(jobs.trade_lags(stream_folder(spark, f"{work_dir}/in", "topic_records")), alert, f"{work_dir}/ck")
-    assert (alert.rows.value, alert.alerts.value) == (4, 1)
+    for run in range(2):  # the second run is offered a copy of the late record
+        jobs.run_late_trade_alerts(stream_folder(spark, f"{work_dir}/in", "topic_records"), f"{work_dir}/alerts", f"{work_dir}/ck")
+        land(spark, f"{work_dir}/in/again-{run}", [(30, 10, 11)])
+    assert [(r.offset, r.lag_ms) for r in jobs.read_alerts(spark, f"{work_dir}/alerts").collect()] == [(30, 20_000)]
 
 
-def test_preview_keeps_what_it_printed(spark, work_dir):
+def test_preview_keeps_every_row(spark, work_dir):
     land(spark, f"{work_dir}/in/1", [(i, i, float(i)) for i in range(30)])
     jobs.run_preview(stream_folder(spark, f"{work_dir}/in", "topic_records"), f"{work_dir}/preview", f"{work_dir}/ck", rows=5)
-    assert spark.read.parquet(f"{work_dir}/preview").count() == 5
+    assert spark.read.parquet(f"{work_dir}/preview").count() == 30
 
 
 def test_clock_quarantine_lists_what_the_guard_leaves_out(spark, work_dir):
@@ -192,9 +193,9 @@ def test_candle_table_merge_replay_changes_nothing(spark, work_dir):
     land(spark, f"{work_dir}/d1", [(1, 1, 10), (2, 61, 11), (3, 62, 9)])
     land(spark, f"{work_dir}/d2", [(4, 0, 7), (5, 63, 12)])
     d1, d2 = spark.read.parquet(f"{work_dir}/d1"), spark.read.parquet(f"{work_dir}/d2")
-    candle_table.merge_delivery(spark, d1, None, f"{work_dir}/v1")
-    v2 = candle_table.merge_delivery(spark, d2, f"{work_dir}/v1", f"{work_dir}/v2")
-    v3 = candle_table.merge_delivery(spark, d2, f"{work_dir}/v2", f"{work_dir}/v3")
+    candle_table.merge_delivery(spark, d1, f"{work_dir}/t", 1)
+    v2 = candle_table.merge_delivery(spark, d2, f"{work_dir}/t", 2)
+    v3 = candle_table.merge_delivery(spark, d2, f"{work_dir}/t", 3)
     rows = lambda df: sorted((r.s - B, r.open, r.close, r.max, r.min) for r in df.select(F.unix_seconds("window_start").alias("s"), "open", "close", "max", "min").collect())
     assert rows(v2) == rows(v3) == [(0, 7.0, 10.0, 10.0, 7.0), (60, 11.0, 12.0, 12.0, 9.0)]
 
@@ -214,15 +215,60 @@ def test_backlog_read_in_one_run_keeps_rows_a_delivery_would_drop(spark, work_di
     assert first == [(0, 10.0, 9.0, 99.0, 9.0)]
 
 
-def test_local_copies_are_dropped_before_the_shuffle(spark):
-    from tickbars.operators.copies import drop_local_copies
+def test_deleting_the_last_key_empties_the_latest_table(spark, work_dir):
+    table, ck = f"{work_dir}/table", f"{work_dir}/ck"
+    assert jobs.read_latest_table(spark, table).count() == 0
+    for offset, value in enumerate((b"a1", None), start=1):
+        land(spark, f"{work_dir}/in/{offset}", [(offset, offset, 0, b"A", value)], topic="t")
+        jobs.run_latest_table(stream_folder(spark, f"{work_dir}/in", "topic_records"), table, ck)
+    assert jobs.read_latest_table(spark, table).count() == 0
+
+
+def test_unfinished_and_unreadable_versions(spark, work_dir):
+    from pathlib import Path
+
+    from tickbars.streaming.versioned import read_parts, write_parts
+
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "n int, p string")
+    write_parts(rows, f"{work_dir}/t", 1, "p")
+    write_parts(rows.where("p = 'a'").withColumn("n", F.lit(9)), f"{work_dir}/t", 2, "p")
+    current = lambda: sorted(r.n for r in read_parts(spark, f"{work_dir}/t", rows.select("n").schema).collect())
+    assert current() == [2, 9]
+    Path(work_dir, "t/version=2/_SUCCESS").rename(Path(work_dir, "unfinished"))
+    assert current() == [1, 2]
+    broken = next(Path(work_dir, "t/version=1/p=b").glob("*.parquet"))
+    broken.write_bytes(b"made up, not a table")
+    Path(broken.parent, f".{broken.name}.crc").rename(Path(work_dir, "checksum"))
+    with pytest.raises(Exception, match="(?i)parquet"):
+        current()
+
+
+@pytest.mark.parametrize(
+    "job",
+    "ohlc_by_symbol_stream candle_stream_job frames_stream_candles relay_topic_strings consume_topic_decoded "
+    "stream_dedupe_records stream_compact_latest ingest_frames_to_topic console_preview stream_callback".split(),
+)
+def test_table_of_many_files_streams_like_a_single_file(spark, work_dir, job):
+    from tests.conftest import data_root
+    from tickbars.plans import streams
+
+    single = f"{data_root()}/sf0.001"
+    for name in ("topic_records", "feed_frames"):
+        spark.read.parquet(f"{single}/{name}.parquet").repartition(3).write.parquet(f"{work_dir}/{name}.parquet")
+    rows = [sorted(map(str, getattr(streams, job)(spark, folder).collect())) for folder in (single, work_dir)]
+    assert rows[0] == rows[1] and rows[0]
+
+
+def test_resumed_read_repeats_nothing(spark, work_dir):
+    from tickbars.sources.resume import read_on
 
-    # One record copied 500 times plus 20 distinct ones, all in one input partition.
-    rows = [(b"k", b"hot", "t", 0, 1, BASE, 0)] * 500 + [(b"k", b"v", "t", 0, 100 + i, BASE, 0) for i in range(20)]
-    df = spark.createDataFrame(rows, RECORD).coalesce(1)
-    local = drop_local_copies(df, ["topic", "partition", "offset"])
-    assert local.count() == 21
-    assert sorted(r.offset for r in local.collect()) == [1] + list(range(100, 120))
+    land(spark, f"{work_dir}/in/1", [(1, 1, 10), (2, 2, 11), (2, 2, 11)])
+    records_in = lambda: spark.read.option("recursiveFileLookup", "true").parquet(f"{work_dir}/in")
+    read_on(records_in(), f"{work_dir}/out", f"{work_dir}/progress", 1)
+    land(spark, f"{work_dir}/in/2", [(3, 3, 12), (1, 1, 10)])
+    read_on(records_in(), f"{work_dir}/out", f"{work_dir}/progress", 2)
+    offsets = [sorted(r.offset for r in spark.read.parquet(f"{work_dir}/out/run={n}").collect()) for n in (1, 2)]
+    assert offsets == [[1, 2], [3]]
 
 
 def test_frames_landed_in_a_topic_stream_into_candles(spark, work_dir):

@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -137,3 +138,35 @@ def test_decode_inverts_encode(spark, trades):
     got = sorted(tuple(r) for r in back.select("offset", F.unix_seconds("ts"), "currency", "price", "volume").collect())
     want = sorted(tuple(r) for r in df.select("seq", F.unix_seconds("ts"), "currency", "price", "volume").collect())
     assert got == want
+
+
+# Made-up values; the first six are deliberately no single JSON value.
+@pytest.mark.parametrize(
+    ("text", "valid"),
+    [
+        ('{"price":1} x', False),
+        ('{"price":1}}', False),
+        ('{"price":1},{"price":2}', False),
+        ('{"price":1},0] x', False),
+        ("", False),
+        ("[1", False),
+        (' \n{"price":1}\t ', True),
+        ("null", True),
+    ],
+)
+def test_only_a_whole_value_is_json(spark, text, valid):
+    from tickbars.functions.wire import strict_json
+
+    row = spark.createDataFrame([(text,)], "t string").select(strict_json(F.col("t")).isNotNull().alias("ok")).first()
+    assert row.ok == valid
+
+
+def test_repeated_key_gives_its_last_value(spark):
+    from tickbars.functions.wire import decode_trade
+
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    try:
+        df = spark.createDataFrame([('{"price":1,"price":2,"currency":"A"}',)], "t string")
+        assert df.select(decode_trade(F.col("t")).alias("d")).first().d.price == 2.0
+    finally:
+        spark.conf.unset("spark.sql.variant.allowDuplicateKeys")

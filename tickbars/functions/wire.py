@@ -10,6 +10,8 @@ runs inside the JVM.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -41,6 +43,23 @@ def variant_string(v: Column) -> Column:
     return F.when(variant_is_string(v), F.variant_get(v, "$", "string"))
 
 
+# Stands behind a text in an array, to show where its value ends.
+_END = "\u2403 end of text"
+
+
+def strict_json(text: Column, parse: Callable[[Column], Column] = F.try_parse_json) -> Column:
+    """Text that holds exactly one JSON value, white space around it allowed, as a variant; else NULL.
+
+    Spark's parser stops after the first value and ignores what follows.  Here
+    the text is parsed as the first of two elements, so whatever follows its
+    value either breaks the array or moves the mark behind it.  The lambda binds
+    the parsed array once, so the text is parsed once.
+    """
+    pair = F.try_variant_get(parse(F.concat(F.lit("["), text, F.lit(f',"{_END}"]'))), "$", "array<variant>")
+    whole = F.filter(F.array(pair), lambda p: (F.size(p) == 2) & (F.try_variant_get(F.get(p, F.lit(1)), "$", "string") == _END))
+    return F.get(F.get(whole, F.lit(0)), F.lit(0))
+
+
 # The four wire fields, each kept as a variant so its JSON type can be checked.
 _WIRE_FIELDS = "struct<ts: variant, price: variant, currency: variant, volume: variant>"
 
@@ -51,7 +70,7 @@ def wire_fields(text: Column) -> Column:
     NULL when the text is not a complete, valid JSON object (truncated text
     included); an absent key is a SQL NULL field and JSON null a variant null.
     """
-    return F.try_variant_get(F.try_parse_json(text), "$", _WIRE_FIELDS)
+    return F.try_variant_get(strict_json(text), "$", _WIRE_FIELDS)
 
 
 def decode_trade(text: Column, numeric: str = "double", coerce: bool = False) -> Column:

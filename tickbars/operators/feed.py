@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickbars.functions.timefmt import END_EPOCH_MS, MIN_EPOCH_MS, epoch_ms_to_iso, epoch_ms_to_second
-from tickbars.functions.wire import variant_is_number
+from tickbars.functions.wire import strict_json, variant_is_number
 from tickbars.operators.parsed import with_parsed
 
 # Raw trade keys, each kept as a variant so that absent (SQL NULL), JSON null
@@ -52,7 +52,7 @@ def parse_frames(frames: DataFrame) -> DataFrame:
     null); ``elements`` is the array of raw trades as structs of variants
     (NULL unless data is an array; an element that is not an object is NULL).
     """
-    parsed = with_parsed(frames, frames.columns, "doc", F.try_parse_json(F.col("value")))
+    parsed = with_parsed(frames, frames.columns, "doc", strict_json(F.col("value")))
     return (
         parsed.withColumn("data", F.variant_get(F.col("doc"), "$.data", "variant"))
         .withColumn("_raw", F.try_variant_get(F.col("doc"), "$.data", "array<variant>"))
@@ -123,15 +123,40 @@ def _trade_fields(e: Column, strict: bool) -> list[Column]:
     ]
 
 
+def cut_frames(frames: DataFrame, strict: bool = False) -> DataFrame:
+    """Each frame parsed once: its columns, ``kept`` (the raw trades to use), and ``reason`` and ``bad_pos`` if it is rejected.
+
+    Both ``trades`` and ``rejected`` read it, so a job that writes both can
+    persist it.
+    """
+    cut = with_cut(parse_frames(frames), strict)
+    whole = F.when(F.col("doc").isNull(), F.lit("frame is not valid JSON"))
+    if strict:
+        whole = whole.when(
+            F.col("data").isNotNull() & F.col("elements").isNull(), F.lit("data is not an array")
+        )
+    pos = F.when(whole.isNull() & (F.col("first_bad") > 0), (F.col("first_bad") - 1).cast("int"))
+    return cut.select(*frames.columns, "kept", F.coalesce(whole, F.col("fault")).alias("reason"), pos.alias("bad_pos"))
+
+
+def trades(cut: DataFrame, strict: bool = False, extra: tuple[str, ...] = ()) -> DataFrame:
+    """The trades of ``cut_frames``, as ``normalize`` describes them."""
+    exploded = _explode_positions(cut, "kept", ("frame_id", *extra))
+    return exploded.select("frame_id", "pos", *_trade_fields(F.col("_e"), strict), *extra)
+
+
+def rejected(cut: DataFrame) -> DataFrame:
+    """The rejects of ``cut_frames``, as ``rejects`` describes them."""
+    return cut.where(F.col("reason").isNotNull()).select("frame_id", F.col("bad_pos").alias("pos"), "reason", "value")
+
+
 def normalize(frames: DataFrame, strict: bool = False, extra: tuple[str, ...] = ()) -> DataFrame:
     """One row per trade: ``frame_id, pos, price, currency, ts, volume`` plus ``t_ms``
     (the trade time in epoch milliseconds) and any ``extra`` frame columns.
 
     ``pos`` is the 0-based index of the trade in its frame's data array.
     """
-    cut = with_cut(parse_frames(frames), strict)
-    exploded = _explode_positions(cut, "kept", ("frame_id", *extra))
-    return exploded.select("frame_id", "pos", *_trade_fields(F.col("_e"), strict), *extra)
+    return trades(cut_frames(frames, strict), strict, extra)
 
 
 def rejects(frames: DataFrame, strict: bool = False) -> DataFrame:
@@ -141,15 +166,7 @@ def rejects(frames: DataFrame, strict: bool = False) -> DataFrame:
     data member that is not an array), else the 0-based position of the first
     bad element.  At most one row per frame.
     """
-    cut = with_cut(parse_frames(frames), strict)
-    whole = F.when(F.col("doc").isNull(), F.lit("frame is not valid JSON"))
-    if strict:
-        whole = whole.when(
-            F.col("data").isNotNull() & F.col("elements").isNull(), F.lit("data is not an array")
-        )
-    reason = F.coalesce(whole, F.col("fault"))
-    pos = F.when(whole.isNull() & (F.col("first_bad") > 0), (F.col("first_bad") - 1).cast("int"))
-    return cut.where(reason.isNotNull()).select("frame_id", pos.alias("pos"), reason.alias("reason"), "value")
+    return rejected(cut_frames(frames, strict))
 
 
 def trade_frames(frames: DataFrame) -> DataFrame:
@@ -159,7 +176,7 @@ def trade_frames(frames: DataFrame) -> DataFrame:
 
 def flatten(frames: DataFrame) -> DataFrame:
     """One row per data element of each trade frame: ``frame_id, pos, element`` (its JSON text)."""
-    parsed = frames.select("frame_id", F.try_variant_get(F.try_parse_json("value"), "$.data", "array<variant>").alias("_a"))
+    parsed = frames.select("frame_id", F.try_variant_get(strict_json(F.col("value")), "$.data", "array<variant>").alias("_a"))
     return _explode_positions(parsed, "_a", ("frame_id",)).select(
         "frame_id", "pos", F.to_json("_e").alias("element")
     )
@@ -168,7 +185,7 @@ def flatten(frames: DataFrame) -> DataFrame:
 def element_times(frames: DataFrame) -> DataFrame:
     """Every data element that is an object with an integer ``t`` inside years 1-9999:
     ``frame_id, pos, t, iso`` (``t`` as UTC text, truncated to the second)."""
-    parsed = frames.select("frame_id", F.try_variant_get(F.try_parse_json("value"), "$.data", "array<variant>").alias("_a"))
+    parsed = frames.select("frame_id", F.try_variant_get(strict_json(F.col("value")), "$.data", "array<variant>").alias("_a"))
     elems = _explode_positions(parsed, "_a", ("frame_id",))
     t = F.try_variant_get(F.col("_e"), "$.t", "variant")
     is_object = F.try_variant_get(F.col("_e"), "$", _ELEMENT).isNotNull()

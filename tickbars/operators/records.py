@@ -17,6 +17,7 @@ from tickbars.functions.timefmt import timestamp_to_iso
 from tickbars.functions.wire import (
     decode_fields,
     encode_trade,
+    strict_json,
     strings_from_fields,
     utf8_text,
     wire_fields,
@@ -72,9 +73,9 @@ def decode_variant(
     """
     text = utf8_text(F.col("value"))
     if fail_on_invalid:
-        parsed = F.when(F.col("value").isNotNull(), F.parse_json(F.coalesce(text, F.col("value").cast("string"))))
+        parsed = F.when(F.col("value").isNotNull(), strict_json(F.coalesce(text, F.col("value").cast("string")), F.parse_json))
     else:
-        parsed = F.try_parse_json(text)
+        parsed = strict_json(text)
     return with_parsed(records, keep, name, parsed)
 
 

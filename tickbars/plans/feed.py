@@ -22,7 +22,7 @@ NORMALIZED = ("frame_id", "pos", "price", "currency", "ts", "volume")
 
 
 def _frames(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "feed_frames", spread=True)
+    return read_table(spark, data_dir, "feed_frames")
 
 
 def frames_guard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,10 +125,13 @@ WIRE_TRADE_TYPED = T.StructType(
 def ingest_frames_to_jsonl_files(spark: SparkSession, frames: DataFrame, out: str) -> tuple[str, str]:
     """Strictly normalise frames into JSON-lines files at ``out/trades`` and
     quarantine rejected frames in a Parquet table at ``out/rejects``."""
-    unique = frames.distinct()
     trades_path, rejects_path = f"{out}/trades", f"{out}/rejects"
-    write_jsonl(feed.normalize(unique, strict=True).select("price", "currency", "ts", "volume"), trades_path)
-    write_table(feed.rejects(unique, strict=True).select("frame_id", "pos", "value"), rejects_path)
+    cut = feed.cut_frames(frames.distinct(), strict=True).persist()
+    try:
+        write_jsonl(feed.trades(cut, strict=True).select("price", "currency", "ts", "volume"), trades_path)
+        write_table(feed.rejected(cut).select("frame_id", "pos", "value"), rejects_path)
+    finally:
+        cut.unpersist()
     return trades_path, rejects_path
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickbars.operators import candles, records, stats, topic_log
@@ -24,15 +24,14 @@ RETENTION_MS = 172_800_000  # two days
 CLOCK_ALLOWANCE_SECONDS = 60
 
 
-def _records(spark: SparkSession, data_dir: str, topic: str | None = None, parses: bool = True) -> DataFrame:
-    """The archive, optionally one topic.  ``parses`` marks jobs that decode values,
-    whose input is spread over every core when it arrives in too few splits."""
-    return records.on_topic(read_table(spark, data_dir, "topic_records", spread=parses), topic)
+def _records(spark: SparkSession, data_dir: str, topic: str | None = None) -> DataFrame:
+    """The archive, optionally one topic."""
+    return records.on_topic(read_table(spark, data_dir, "topic_records"), topic)
 
 
 def value_utf8_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's value as UTF-8 text, flagged when the bytes are not valid UTF-8."""
-    return records.value_utf8(_records(spark, data_dir, parses=False)).distinct()
+    return records.value_utf8(_records(spark, data_dir)).distinct()
 
 
 def decode_typed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +62,7 @@ def decode_variant(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedupe_topic_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive with re-landed copies removed."""
-    return _records(spark, data_dir, parses=False).distinct()
+    return _records(spark, data_dir).distinct()
 
 
 def key_payload_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,22 +148,22 @@ def relay_coerce_candles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_compact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive compacted to the latest live record per key and partition."""
-    return topic_log.compact(_records(spark, data_dir, parses=False))
+    return topic_log.compact(_records(spark, data_dir))
 
 
 def log_retain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records published within two days before the retention instant."""
-    return topic_log.retain(_records(spark, data_dir, parses=False), RETENTION_AS_OF, RETENTION_MS).distinct()
+    return topic_log.retain(_records(spark, data_dir), RETENTION_AS_OF, RETENTION_MS).distinct()
 
 
 def log_compact_retain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compaction, then retention of the surviving records."""
-    return topic_log.retain(topic_log.compact(_records(spark, data_dir, parses=False)), RETENTION_AS_OF, RETENTION_MS)
+    return topic_log.retain(topic_log.compact(_records(spark, data_dir)), RETENTION_AS_OF, RETENTION_MS)
 
 
 def offset_gap_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic partition: offset range, records, missing offsets and repeated rows."""
-    return topic_log.offset_coverage(_records(spark, data_dir, parses=False))
+    return topic_log.offset_coverage(_records(spark, data_dir))
 
 
 def topic_key_skew(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,21 +171,21 @@ def topic_key_skew(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Shows hot keys before they unbalance a shuffle keyed by symbol.  Copies of
     a record count once; NULL keys form their own row.  The archive is read
-    once: distinct offsets are counted per (topic, partition, key), rolled up
-    per key, and the topic totals come from a window over that small result.
+    once: distinct offsets are counted per (topic, partition, key) and rolled up
+    per key; the topics' totals are summed from that and joined back.
     """
-    per_partition = _records(spark, data_dir, parses=False).groupBy("topic", "partition", "key").agg(
+    per_partition = _records(spark, data_dir).groupBy("topic", "partition", "key").agg(
         F.count_distinct("offset").alias("_n")
     )
     per_key = per_partition.groupBy("topic", "key").agg(
         F.sum("_n").cast("bigint").alias("records"), F.count(F.lit(1)).alias("partitions")
     )
-    topic_total = F.sum("records").over(Window.partitionBy("topic"))
-    return per_key.select(
+    totals = per_key.groupBy("topic").agg(F.sum("records").alias("topic_records"))
+    return per_key.join(totals, "topic").select(
         "topic",
         "key",
         records.key_text(F.col("key")).alias("key_text"),
         "records",
         "partitions",
-        (F.col("records") / topic_total).alias("share"),
+        (F.col("records") / F.col("topic_records")).alias("share"),
     )

@@ -58,7 +58,19 @@ WIRE_TRADE_FIELDS = ("price", "currency", "ts", "volume")
 # Wire trade with every field read as text (the relay's view).
 WIRE_TRADE_STRINGS = T.StructType([T.StructField(f, T.StringType()) for f in WIRE_TRADE_FIELDS])
 
+# Archive of relayed records, each with the position of the record it came from.
+RELAY_COPY = T.StructType(
+    [
+        T.StructField("relay_id", T.LongType()),
+        T.StructField("relayed_at", T.TimestampType()),
+        T.StructField("source_partition", T.IntegerType()),
+        T.StructField("source_offset", T.LongType()),
+        T.StructField("value", T.BinaryType()),
+    ]
+)
+
 TABLE_SCHEMAS = {
+    "relay_copies": RELAY_COPY,
     "topic_records": TOPIC_RECORD,
     "feed_frames": FEED_FRAME,
     "ticks": TICK,

@@ -17,14 +17,14 @@ def topic_options(
 
     ``earliest`` starts a new query at the first retained record; once a
     checkpoint exists, Spark resumes from the offsets saved in it instead.
-    ``min_partitions`` splits large topic partitions into more Spark tasks, so
+    Records that aged out before they were read fail the query, unless
+    ``failOnDataLoss="false"`` is passed.  ``min_partitions`` splits large topic partitions into more Spark tasks, so
     a topic with few partitions still decodes on every core.
     """
     opts = {
         "kafka.bootstrap.servers": servers,
         "subscribe": topic,
         "startingOffsets": starting_offsets,
-        "failOnDataLoss": "false",
     }
     if min_partitions:
         opts["minPartitions"] = str(min_partitions)

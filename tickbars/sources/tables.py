@@ -12,47 +12,22 @@ from pyspark.sql import DataFrame, SparkSession
 from tickbars.schemas import TABLE_SCHEMAS
 
 
-def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
-    """Batch read of table ``name`` from ``folder``.
-
-    With ``spread``, a scan that yields fewer splits than the cluster has task
-    slots (a small table in one Parquet row group, say) is redistributed
-    round-robin, so CPU-heavy work after it, such as JSON parsing, uses every
-    core.  A large table already arrives in more splits than slots and is left
-    as it is: no shuffle is added where the input is already parallel.
-    """
-    df = spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
-    if spread:
-        slots = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < slots:
-            df = df.repartition(slots)
-    return df
-
-
-def stream_table(
-    spark: SparkSession,
-    folder: str,
-    name: str,
-    max_files_per_trigger: int | None = None,
-    spread: bool = False,
-) -> DataFrame:
-    """Read table ``name`` in ``folder`` as a stream of appended files.
-
-    A file stream watches a folder, so the table is selected with a glob filter
-    on its file name.  New files that land in the folder are picked up by later
-    runs on the same checkpoint.  With ``spread``, when the files present now
-    give fewer splits than task slots, each micro-batch is redistributed
-    round-robin before the work that follows (see ``read_table``).
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Batch read of table ``name`` from ``folder``; the table may be one file or a folder of them."""
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+
+
+def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read table ``name`` in ``folder`` as a stream of appended files, whether it is one file or a folder of them.
+
+    A stream takes no single file as its path but does take a pattern, so the
+    last letter of the name is written as one.  New files that land in the
+    table's folder are picked up by later runs on the same checkpoint.
     """
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("pathGlobFilter", f"{name}.parquet")
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(folder)
-    if spread:
-        slots = spark.sparkContext.defaultParallelism
-        if read_table(spark, folder, name).rdd.getNumPartitions() < slots:
-            stream = stream.repartition(slots)
-    return stream
+    return reader.parquet(f"{folder}/{name}.parque[t]")
 
 
 def stream_folder(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -2,16 +2,18 @@
 
 Late records are merged, never dropped: the table stores each candle with the
 order keys of its open and close trades, so a new delivery's candles combine
-exactly with the stored ones.  Every merge writes a complete new version of
-the table to its own folder; readers use the newest version, and replaying a
-delivery produces an identical table.
+exactly with the stored ones.  The table is kept by day, and a merge rewrites
+only the days that the delivery touches.  Replaying a delivery leaves the table
+as it is.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickbars.operators import candles, records
+from tickbars.streaming.versioned import read_parts, write_parts
 
 TABLE_COLUMNS = ("currency", "window_start", "window_end", "open", "close", "max", "min")
 
@@ -22,23 +24,17 @@ def delivery_state(delivery: DataFrame, size: str = "1 minute", topic: str = "tr
     return candles.candle_state(decoded, size, by=("currency",), tiebreak=("partition", "offset"))
 
 
-def merge_delivery(
-    spark: SparkSession,
-    delivery: DataFrame,
-    table_in: str | None,
-    table_out: str,
-    size: str = "1 minute",
-) -> DataFrame:
-    """Merge a delivery into the table at ``table_in`` (None for the first) and write ``table_out``.
+def merge_delivery(spark: SparkSession, delivery: DataFrame, table: str, version: int, size: str = "1 minute") -> DataFrame:
+    """Merge a delivery into ``table`` as its ``version``, which must be above those of the deliveries before.
 
     Candles of (currency, window) pairs the delivery touches are updated, new
     pairs inserted, all others kept.  Returns the new table's candles.
     """
+    day = F.floor(F.unix_seconds("window_start") / 86_400).alias("day")
     new = delivery_state(delivery, size)
-    merged = new if table_in is None else candles.merge_candle_state([spark.read.parquet(table_in), new], by=("currency",))
-    merged.write.mode("overwrite").parquet(table_out)
-    return read_candles(spark, table_out)
-
-
-def read_candles(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).select(*TABLE_COLUMNS)
+    # one row for each day, however many records there are
+    touched = [str(row["day"]) for row in new.select(day).distinct().collect()]
+    stored = read_parts(spark, table, new.schema, before=version, only=touched)
+    merged = candles.merge_candle_state([stored, new], by=("currency",))
+    write_parts(merged.select("*", day), table, version, "day")
+    return read_parts(spark, table, new.schema).select(*TABLE_COLUMNS)

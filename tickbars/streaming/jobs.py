@@ -2,26 +2,29 @@
 
 Each job is a function of a streaming DataFrame (a Kafka topic or a folder
 of archived Parquet files, with the same columns), a sink and a checkpoint
-folder.  Runs drain what has arrived and stop; a later run on the same
+folder.  By default runs drain what has arrived and stop (``trigger`` changes that); a later run on the same
 checkpoint resumes after the last committed input, with its window state,
 de-duplication state and watermark intact.
 """
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Sequence
+import json
+from collections.abc import Callable, Sequence
 
-from pyspark.errors import AnalysisException
+from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickbars.operators import candles, feed, records
-from tickbars.operators.copies import drop_local_copies
-from tickbars.schemas import TOPIC_RECORD_COLUMNS
-from tickbars.streaming.runner import RunResult, run_batches, run_to_files
+from tickbars.schemas import TOPIC_RECORD, TOPIC_RECORD_COLUMNS
+from tickbars.sinks.writers import write_topic
+from tickbars.streaming.runner import RunResult, run_batches, run_rows, run_to_files
+from tickbars.streaming.versioned import read_parts, write_parts
 
 RECORD_TIEBREAK = ("partition", "offset")
+#: Parts of the latest-value table; a batch rewrites those that its keys fall into.
+LATEST_PARTS = 64
 
 
 def trade_candles(
@@ -49,9 +52,9 @@ def trade_candles(
     return candles.ohlc(decoded, size, by=by, tiebreak=RECORD_TIEBREAK, watermark=watermark)
 
 
-def run_trade_candles(stream: DataFrame, sink: str, checkpoint: str, **kwargs) -> RunResult:
+def run_trade_candles(stream: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None, **kwargs) -> RunResult:
     """Append each finished candle once to a Parquet sink."""
-    return run_to_files(trade_candles(stream, **kwargs), sink, checkpoint)
+    return run_to_files(trade_candles(stream, **kwargs), sink, checkpoint, trigger=trigger)
 
 
 def clock_quarantine(stream: DataFrame, topic: str = "trades", allowance_seconds: int = 60) -> DataFrame:
@@ -84,36 +87,37 @@ def frame_candles(frames: DataFrame, size: str = "5 seconds", watermark: str = "
     )
 
 
-def relay_strings(stream: DataFrame, source_topic: str, destination_topic: str) -> DataFrame:
+def relay_strings(stream: DataFrame, source_topic: str, destination_topic: str, unique: bool = True) -> DataFrame:
     """Records of ``source_topic`` re-encoded with all four wire fields as text, without a key.
 
     A destination equal to the source would feed every record back into the
-    relay forever, so it is refused.  Copies of a record (same partition and
-    offset) are relayed once.
+    relay forever, so it is refused.  With ``unique``, copies of a record (same
+    partition and offset) are relayed once; a live topic has none, so its relay
+    needs no state.
     """
     if destination_topic == source_topic:
         raise ValueError(f"relay destination must differ from its source topic {source_topic!r}")
-    unique = unique_records(records.on_topic(stream, source_topic))
-    return records.encode_unkeyed(records.decode_strings(unique, keep=()))
+    source = records.on_topic(stream, source_topic)
+    source = unique_records(source, "value") if unique else source
+    return records.encode_unkeyed(records.decode_strings(source, keep=()))
 
 
-def run_relay_to_archive(stream: DataFrame, source_topic: str, destination_topic: str, archive: str, checkpoint: str) -> RunResult:
+def run_relay_to_archive(stream: DataFrame, source_topic: str, destination_topic: str, archive: str, checkpoint: str, trigger: dict | None = None) -> RunResult:
     """Relay into a Parquet archive of the destination topic (``key, value, topic``)."""
     out = relay_strings(stream, source_topic, destination_topic).withColumn("topic", F.lit(destination_topic))
-    return run_to_files(out, archive, checkpoint)
+    return run_to_files(out, archive, checkpoint, trigger=trigger)
 
 
-def run_relay_to_kafka(stream: DataFrame, source_topic: str, destination_topic: str, servers: str, checkpoint: str) -> RunResult:
+def run_relay_to_kafka(stream: DataFrame, source_topic: str, destination_topic: str, servers: str, checkpoint: str, trigger: dict | None = None) -> RunResult:
     """Relay into a live Kafka topic (needs the Kafka connector)."""
-    out = relay_strings(stream, source_topic, destination_topic)
-    return run_to_files(
-        out, None, checkpoint, fmt="kafka", options={"kafka.bootstrap.servers": servers, "topic": destination_topic}
-    )
+    out = relay_strings(stream, source_topic, destination_topic, unique=False)
+    options = {"kafka.bootstrap.servers": servers, "topic": destination_topic}
+    return run_to_files(out, None, checkpoint, fmt="kafka", options=options, trigger=trigger)
 
 
 def decoded_messages(stream: DataFrame, topic: str = "trades") -> DataFrame:
     """Each record once with its position, key text and value as schemaless JSON."""
-    unique = unique_records(records.on_topic(stream, topic))
+    unique = unique_records(records.on_topic(stream, topic), "timestamp", "key", "value")
     return records.decode_variant(
         unique.withColumn("key_text", records.key_text(F.col("key"))),
         keep=("partition", "offset", "timestamp", "key_text"),
@@ -121,18 +125,16 @@ def decoded_messages(stream: DataFrame, topic: str = "trades") -> DataFrame:
     ).withColumnRenamed("key_text", "key")
 
 
-def unique_records(stream: DataFrame) -> DataFrame:
-    """Drop copies of a record, identified by topic, partition and offset.
+def unique_records(stream: DataFrame, *columns: str) -> DataFrame:
+    """Each record once, identified by topic, partition and offset, with the named ``columns`` or all.
 
-    Copies that arrive together are dropped on the map side first
-    (``drop_local_copies``), so a heavily copied record cannot overload the
-    task that owns its id.  The ids seen are kept in the checkpointed state
-    store for as long as the query lives, so a copy is dropped however late it
-    arrives, across runs and restarts.  For large id sets configure the
+    Only those columns are shuffled.  The ids seen are kept in the checkpointed
+    state store for as long as the query lives, so a copy is dropped however late
+    it arrives, across runs and restarts.  For large id sets configure the
     RocksDB state store provider.
     """
     ids = ["topic", "partition", "offset"]
-    return drop_local_copies(stream, ids).dropDuplicates(ids)
+    return (stream.select(*ids, *columns) if columns else stream).dropDuplicates(ids)
 
 
 def latest_changes(stream: DataFrame) -> DataFrame:
@@ -150,123 +152,130 @@ def latest_changes(stream: DataFrame) -> DataFrame:
     )
 
 
-def _read_versions(spark, root: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(root)
-    except AnalysisException:
-        return None
-
+def read_latest_table(spark, table: str) -> DataFrame:
+    """The live records of a table that ``run_latest_table`` keeps; empty before its first batch."""
+    return read_parts(spark, table, TOPIC_RECORD).where(F.col("value").isNotNull())
 
-def read_latest_version(spark, root: str, before: int | None = None) -> DataFrame | None:
-    """The newest complete version of a table kept as ``root/version=N`` folders."""
-    versions = _read_versions(spark, root)
-    if versions is None:
-        return None
-    if before is not None:
-        versions = versions.where(F.col("version") < F.lit(before))
-    newest = versions.agg(F.max("version")).first()[0]
-    if newest is None:
-        return None
-    return versions.where(F.col("version") == F.lit(newest)).drop("version")
 
+def run_latest_table(stream: DataFrame, table: str, checkpoint: str, trigger: dict | None = None) -> RunResult:
+    """Maintain a table of the latest record per key.
 
-def run_latest_table(stream: DataFrame, table: str, checkpoint: str) -> RunResult:
-    """Maintain a table of the live latest record per key.
-
-    Each micro-batch merges its changed keys into the previous version: rows
-    of changed keys are replaced, keys whose latest record is a deletion are
-    removed, all others are kept.  Every batch writes a complete new version
-    folder named by its batch id, so a replayed batch rewrites the same
-    version and readers never see a half-merged table.
+    Keys fall into parts by hash.  Each micro-batch rewrites the parts of its
+    changed keys, with those keys' rows replaced, as a new version named by the
+    batch id; a replayed batch replaces its own version.  Deletion markers stay in
+    the table, so that a part that loses its last key is rewritten too, and are left out
+    when it is read.
     """
 
     def merge(changed: DataFrame, batch_id: int) -> None:
         spark = changed.sparkSession
-        previous = read_latest_version(spark, table, before=batch_id)
-        live = changed.where(F.col("value").isNotNull())
-        if previous is None:
-            merged = live
-        else:
-            keys = changed.select("topic", "partition", "key")
-            merged = previous.join(keys, ["topic", "partition", "key"], "left_anti").unionByName(live)
-        merged.select(*TOPIC_RECORD_COLUMNS).write.mode("overwrite").parquet(f"{table}/version={batch_id}")
-
-    return run_batches(latest_changes(stream), merge, checkpoint, output_mode="update")
+        part = F.pmod(F.xxhash64("key"), F.lit(LATEST_PARTS)).alias("part")
+        changed = changed.select(*TOPIC_RECORD_COLUMNS, part).persist()
+        try:
+            touched = [str(row["part"]) for row in changed.select("part").distinct().collect()]
+            if not touched:
+                return
+            stored = read_parts(spark, table, TOPIC_RECORD, before=batch_id, only=touched).select("*", part)
+            kept = stored.join(changed.select("topic", "partition", "key"), ["topic", "partition", "key"], "left_anti")
+            write_parts(kept.unionByName(changed), table, batch_id, "part")
+        finally:
+            changed.unpersist()
 
+    return run_batches(latest_changes(stream), merge, checkpoint, output_mode="update", trigger=trigger)
 
-def run_ingest_frames(frames: DataFrame, topic_archive: str, quarantine: str, checkpoint: str, topic: str = "trades") -> RunResult:
-    """Land feed frames as symbol-keyed wire-trade records, quarantining rejects.
 
-    Frames are de-duplicated by id in checkpointed state, normalised with the
-    lenient rules and encoded as records keyed by symbol.  Each micro-batch
-    writes its records and its rejects into folders named by the batch id, so
-    a restart that replays a batch overwrites it rather than repeating frames.
+def run_ingest_frames(
+    frames: DataFrame,
+    publish: str | Callable[[DataFrame, int], None],
+    quarantine: str,
+    checkpoint: str,
+    topic: str = "trades",
+    trigger: dict | None = None,
+) -> RunResult:
+    """Publish feed frames as symbol-keyed wire-trade records, quarantining rejects.
+
+    ``publish`` is the folder of a Parquet archive of ``topic``, or a function that
+    gets each micro-batch's records and its id, such as ``to_live_topic``.  Frames are
+    de-duplicated by id in checkpointed state and parsed once, with the lenient
+    rules.  Archived records and rejects go to folders named by the batch id, so a
+    restart that replays a batch overwrites it rather than repeating frames.
     """
 
+    def archive(encoded: DataFrame, batch_id: int) -> None:
+        encoded.withColumn("topic", F.lit(topic)).write.mode("overwrite").parquet(f"{publish}/batch={batch_id}")
+
     def land(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        cut = feed.cut_frames(batch).persist()
         try:
-            trades = feed.normalize(batch, strict=False)
-            encoded = records.encode_keyed_text(trades, keep=("frame_id", "pos"))
-            encoded.withColumn("topic", F.lit(topic)).write.mode("overwrite").parquet(f"{topic_archive}/batch={batch_id}")
-            feed.rejects(batch, strict=False).select("frame_id", "pos", "reason", "value").write.mode(
-                "overwrite"
-            ).parquet(f"{quarantine}/batch={batch_id}")
+            encoded = records.encode_keyed_text(feed.trades(cut), keep=("frame_id", "pos"))
+            (publish if callable(publish) else archive)(encoded, batch_id)
+            feed.rejected(cut).write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id}")
         finally:
-            batch.unpersist()
+            cut.unpersist()
 
-    unique = drop_local_copies(frames, ["frame_id"]).dropDuplicates(["frame_id"])
-    return run_batches(unique, land, checkpoint)
+    return run_batches(frames.dropDuplicates(["frame_id"]), land, checkpoint, trigger=trigger)
 
 
-def run_preview(stream: DataFrame, preview: str, checkpoint: str, rows: int = 20) -> RunResult:
-    """Print up to ``rows`` rows of every micro-batch, untruncated, on the driver's console.
+def to_live_topic(servers: str, topic: str = "trades") -> Callable[[DataFrame, int], None]:
+    """Publish micro-batches to a live Kafka topic (needs the Kafka connector); a replayed batch is sent again."""
+    return lambda encoded, _: write_topic(encoded, servers, topic)
 
-    The printed rows are also appended to ``preview`` (one folder per batch
-    id), so a run leaves a record of what a watcher saw.
+
+def run_preview(stream: DataFrame, archive: str, checkpoint: str, rows: int = 20, trigger: dict | None = None) -> RunResult:
+    """Print the first ``rows`` rows of every micro-batch, untruncated, on the driver's console.
+
+    All rows, printed or not, are written to ``archive`` (one folder per batch id).
     """
 
     def show(batch: DataFrame, batch_id: int) -> None:
-        shown = batch.limit(rows)
-        shown.persist()
-        try:
-            shown.show(rows, truncate=False)
-            shown.write.mode("overwrite").parquet(f"{preview}/batch={batch_id}")
-        finally:
-            shown.unpersist()
+        folder = f"{archive}/batch={batch_id}"
+        batch.write.mode("overwrite").parquet(folder)
+        batch.sparkSession.read.schema(batch.schema).parquet(folder).show(rows, truncate=False)
 
-    return run_batches(stream, show, checkpoint)
+    return run_batches(stream, show, checkpoint, trigger=trigger)
 
 
 class LateTradeAlert:
-    """Row callback: raise an alert for each trade published later than the watermark allows.
+    """Row callback: write an alert for each trade published later than the watermark allows.
 
-    An example of per-row user code for ``writeStream.foreach``.  Each task
-    opens its own handle in ``open``; alerts go to the executor log and are
-    counted in two accumulators that the driver can read after the run.
+    An example of per-row user code for ``writeStream.foreach``.  Every task
+    gathers its alerts and leaves them as one JSON-lines file in ``folder``, named by
+    its partition and epoch, so a task that runs again replaces its own file.
     """
 
-    def __init__(self, spark, late_ms: int = 10_000):
-        self.late_ms = late_ms
-        self.rows = spark.sparkContext.accumulator(0)
-        self.alerts = spark.sparkContext.accumulator(0)
+    def __init__(self, folder: str, late_ms: int = 10_000):
+        self.folder, self.late_ms = folder, late_ms
 
     def open(self, partition_id: int, epoch_id: int) -> bool:
-        self._log = logging.getLogger("tickbars.alerts")
+        self._file, self._alerts = f"alerts-{epoch_id}-{partition_id}.json", []
         return True
 
     def process(self, row) -> None:
-        self.rows.add(1)
         if row.lag_ms is not None and row.lag_ms > self.late_ms:
-            self.alerts.add(1)
-            self._log.info("late trade %s at %s/%s: %d ms", row.currency, row.partition, row.offset, row.lag_ms)
+            self._alerts.append(row.asDict())
 
     def close(self, error) -> None:
         if error is not None:
             raise error
+        if self._alerts:
+            store, path = fs.FileSystem.from_uri(self.folder)
+            with store.open_output_stream(f"{path}/{self._file}") as out:
+                out.write("".join(json.dumps(alert) + "\n" for alert in self._alerts).encode())
+
+
+def run_late_trade_alerts(stream: DataFrame, folder: str, checkpoint: str, trigger: dict | None = None) -> RunResult:
+    """Raise one alert for every late trade, however often its record was landed."""
+    store, path = fs.FileSystem.from_uri(folder)
+    store.create_dir(path, recursive=True)
+    return run_rows(trade_lags(stream), LateTradeAlert(folder), checkpoint, trigger=trigger)
+
+
+def read_alerts(spark, folder: str) -> DataFrame:
+    return spark.read.schema("`partition` int, `offset` bigint, currency string, lag_ms bigint").json(folder)
 
 
 def trade_lags(stream: DataFrame, topic: str = "trades") -> DataFrame:
-    """Decoded trades of ``topic`` with their publish lag in milliseconds."""
-    decoded = records.decode_typed(records.on_topic(stream, topic), keep=("partition", "offset", "timestamp"))
+    """Decoded trades of ``topic``, each once, with their publish lag in milliseconds."""
+    unique = unique_records(records.on_topic(stream, topic), "timestamp", "value")
+    decoded = records.decode_typed(unique, keep=("partition", "offset", "timestamp"))
     return decoded.select("partition", "offset", "currency", records.publish_lag_ms().alias("lag_ms"))

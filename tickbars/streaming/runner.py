@@ -1,9 +1,9 @@
 """Start, drain and inspect streaming queries.
 
-Jobs here run with ``trigger(availableNow=True)``: each run processes what has
-arrived since the last run and stops, and the checkpoint carries offsets,
-file lists and aggregation state to the next run.  The same query with a
-processing-time trigger runs continuously.
+By default a run processes what has arrived since the last one and stops, and
+the checkpoint carries offsets, file lists and aggregation state to the next
+run.  With another trigger, such as ``{"processingTime": "5 seconds"}``, it
+keeps running until it is stopped.
 """
 
 from __future__ import annotations
@@ -15,20 +15,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 
+#: Process what is there and stop.
+AVAILABLE_NOW = {"availableNow": True}
+
+
 @dataclass
 class RunResult:
-    """What one run of a stream did: rows read, and the event-time watermark it left."""
+    """What one run of a stream left: its event-time watermark, if it has one."""
 
-    input_rows: int
     watermark: str | None
 
 
 def _result(query: StreamingQuery) -> RunResult:
     progress = query.recentProgress
-    rows = sum(p.get("numInputRows", 0) or 0 for p in progress)
     marks = [p.get("eventTime", {}).get("watermark") for p in progress]
     marks = [m for m in marks if m]
-    return RunResult(input_rows=rows, watermark=marks[-1] if marks else None)
+    return RunResult(watermark=marks[-1] if marks else None)
 
 
 def _finish(query: StreamingQuery) -> RunResult:
@@ -46,6 +48,7 @@ def run_to_files(
     output_mode: str = "append",
     fmt: str = "parquet",
     options: dict[str, str] | None = None,
+    trigger: dict | None = None,
 ) -> RunResult:
     """Drain the available input into a sink of format ``fmt``.
 
@@ -57,7 +60,7 @@ def run_to_files(
         .outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
         .options(**(options or {}))
-        .trigger(availableNow=True)
+        .trigger(**(trigger or AVAILABLE_NOW))
     )
     if path is not None:
         writer = writer.option("path", path)
@@ -69,6 +72,7 @@ def run_batches(
     handle: Callable[[DataFrame, int], None],
     checkpoint: str,
     output_mode: str = "append",
+    trigger: dict | None = None,
 ) -> RunResult:
     """Drain the available input through ``handle(batch_df, batch_id)``.
 
@@ -79,23 +83,23 @@ def run_batches(
         df.writeStream.foreachBatch(handle)
         .outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
+        .trigger(**(trigger or AVAILABLE_NOW))
     )
     return _finish(writer.start())
 
 
-def run_rows(df: DataFrame, writer: object, checkpoint: str) -> RunResult:
+def run_rows(df: DataFrame, writer: object, checkpoint: str, trigger: dict | None = None) -> RunResult:
     """Drain the available input through a row callback.
 
     ``writer`` is a function of one row, or an object with ``open(partition_id,
     epoch_id)``, ``process(row)`` and ``close(error)``; clients such as network
     connections belong in ``open`` so that each task makes its own.
     """
-    query = df.writeStream.foreach(writer).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    query = df.writeStream.foreach(writer).option("checkpointLocation", checkpoint).trigger(**(trigger or AVAILABLE_NOW)).start()
     return _finish(query)
 
 
-def run_console(df: DataFrame, checkpoint: str, rows: int = 20, output_mode: str = "append") -> RunResult:
+def run_console(df: DataFrame, checkpoint: str, rows: int = 20, output_mode: str = "append", trigger: dict | None = None) -> RunResult:
     """Print each micro-batch's rows, untruncated, for a person to watch."""
     query = (
         df.writeStream.format("console")
@@ -103,7 +107,7 @@ def run_console(df: DataFrame, checkpoint: str, rows: int = 20, output_mode: str
         .option("truncate", "false")
         .option("numRows", rows)
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
+        .trigger(**(trigger or AVAILABLE_NOW))
         .start()
     )
     return _finish(query)
