@@ -8,11 +8,13 @@ regression weighs them.  Scores come from the text alone.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickbars.llm.text import LOWER, held_out, mix, read_documents, text_blocks
@@ -65,11 +67,11 @@ def present_features(texts: pa.Array, feature: np.ndarray | None = None) -> tupl
     return np.concatenate([empty, *found_rows]), np.concatenate([empty, *found])
 
 
-def log_count_ratios(toxic: np.ndarray, clean: np.ndarray, n_toxic: int, n_clean: int) -> tuple[np.ndarray, np.ndarray]:
-    """The smoothed log ratio of each bucket's share of toxic texts to its share of the others, and its z-score."""
-    ratio = np.log((toxic + 1) / (n_toxic + 2)) - np.log((clean + 1) / (n_clean + 2))
-    spread = np.sqrt(1 / (toxic + 1) - 1 / (n_toxic + 2) + 1 / (clean + 1) - 1 / (n_clean + 2))
-    return ratio, ratio / spread
+def log_count_ratio(n_toxic: int, n_clean: int) -> tuple[Column, Column]:
+    """Of columns toxic and clean: the smoothed log ratio of a bucket's share of toxic texts to its share of the others, and its z-score."""
+    toxic, clean = F.col("toxic") + 1.0, F.col("clean") + 1.0
+    ratio = F.log(toxic / (n_toxic + 2)) - F.log(clean / (n_clean + 2))
+    return ratio, ratio / F.sqrt(1 / toxic - 1 / (n_toxic + 2) + 1 / clean - 1 / (n_clean + 2))
 
 
 def fit_logistic(rows: np.ndarray, features: np.ndarray, ratios: np.ndarray, labels: np.ndarray, penalty: float = 1.0):
@@ -100,50 +102,43 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINI
     score is the share of toxic ones.
     """
     known = labels.where(~held_out() & F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    counted = known.count()
-    share = min(1.0, training_rows / max(counted, 1))
+    share = min(1.0, training_rows / max(known.count(), 1))
     drawn = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20)) + (share == 1))
     # bounded by training_rows: an id and a label each
     sample = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("text", "toxic")
+    counted = {row["toxic"]: row["n"] for row in drawn.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
+    n_toxic, n_clean = counted.get(1, 0), counted.get(0, 0)
+    feature = np.full(1 << BUCKET_BITS, -1, np.int32)
+    if not n_toxic or not n_clean:
+        return ToxicityModel(feature, np.zeros(1), float(np.log((n_toxic + 1) / (n_clean + 10))))
 
-    def presence(batches):
+    def presence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((2, 1 << BUCKET_BITS), np.int32)
-        rows = np.zeros(2, np.int64)
         for batch in batches:
             toxic = batch.column("toxic").to_numpy(zero_copy_only=False)
             row, bucket = present_features(batch.column("text"))
             for label in (0, 1):
                 counts[label] += np.bincount(bucket[toxic[row] == label], minlength=1 << BUCKET_BITS).astype(np.int32)
-                rows[label] += (toxic == label).sum()
         used = np.flatnonzero(counts.any(0))
-        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (used, counts[1, used], counts[0, used])], ["bucket", "toxic", "clean"])
-        yield pa.RecordBatch.from_arrays([pa.array([-1]), *(pa.array([int(n)], pa.int32()) for n in rows[::-1])], ["bucket", "toxic", "clean"])
-
-    # one row per bucket, so at most 2**BUCKET_BITS, whatever the input
-    sums = (
-        sample.mapInArrow(presence, "bucket bigint, toxic int, clean int")
-        .groupBy("bucket")
-        .agg(F.sum("toxic").cast("int").alias("toxic"), F.sum("clean").cast("int").alias("clean"))
-        .toPandas()
-    )
-    buckets = sums[sums["bucket"] >= 0]
-    n_toxic, n_clean = (int(sums[sums["bucket"] < 0][kind].sum()) for kind in ("toxic", "clean"))
-    feature = np.full(1 << BUCKET_BITS, -1, np.int64)
-    if not n_toxic or not n_clean:
-        return ToxicityModel(feature, np.zeros(1), float(np.log((n_toxic + 1) / (n_clean + 10))))
-    ratio, z = log_count_ratios(buckets["toxic"].to_numpy(), buckets["clean"].to_numpy(), n_toxic, n_clean)
-    best = np.argsort(-np.abs(z), kind="stable")[:FEATURES]
-    feature[buckets["bucket"].to_numpy()[best]] = np.arange(len(best))
+        columns = [pa.array(column) for column in (used, counts[1, used], counts[0, used])]
+        yield pa.RecordBatch.from_arrays(columns, ["bucket", "toxic", "clean"])
+
+    ratio, z = log_count_ratio(n_toxic, n_clean)
+    sums = sample.mapInArrow(presence, "bucket bigint, toxic int, clean int").groupBy("bucket")
+    ratios = sums.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).select("bucket", ratio.alias("ratio"), z.alias("z"))
+    best = ratios.orderBy(F.abs("z").desc(), "bucket").limit(FEATURES).toPandas()
+    feature[best["bucket"].to_numpy()] = np.arange(len(best))
 
     def vectors(texts: pa.Array) -> pa.Array:
         row, found = present_features(texts, feature)
         ends = np.searchsorted(row, np.arange(len(texts) + 1)).astype(np.int32)
         return pa.ListArray.from_arrays(pa.array(ends), pa.array(found.astype(np.int32)))
 
-    rows = sample.select("toxic", F.arrow_udf(vectors, "array<int>")("text").alias("found")).toPandas()
-    row = np.repeat(np.arange(len(rows)), rows["found"].map(len))
-    found = np.concatenate([np.zeros(0, np.int64), *rows["found"]]).astype(np.int64)
-    weights, bias = fit_logistic(row, found, ratio[best], rows["toxic"].to_numpy(float))
+    rows = sample.select("toxic", F.arrow_udf(vectors, "array<int>")("text").alias("found")).toArrow()
+    lengths = pc.list_value_length(rows["found"]).to_numpy()
+    found = pc.list_flatten(rows["found"]).to_numpy()
+    row = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
+    weights, bias = fit_logistic(row, found, best["ratio"].to_numpy(), rows["toxic"].to_numpy().astype(float))
     return ToxicityModel(feature, weights, float(bias))
 
 
