@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tickbars.workspace import new_run_dir
 
 #: Bytes of text that one step of numpy work covers; a longer text is taken alone.
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 20
 
 SPACES = np.zeros(256, bool)
 SPACES[[0x20, *range(0x09, 0x0E)]] = True

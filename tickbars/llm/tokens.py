@@ -17,7 +17,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 #: Words kept per process. The first to come include the frequent ones; later new words are encoded each time.
-CACHE_WORDS = 500_000
+CACHE_WORDS = 300_000
 #: A mark between a letter and white space is a word of its own to the tokenizer.
 _MARK = re.compile(r"(?<=[a-z])([.,])(?=[ \n]|$)")
 
