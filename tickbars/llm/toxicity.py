@@ -37,34 +37,29 @@ class ToxicityModel:
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         total = np.full(len(texts), self.bias)
-        rows, features = present_features(texts, self.feature)
-        np.add.at(total, rows, self.weights[features])
+        for rows, features in present_features(texts, self.feature):
+            np.add.at(total, rows, self.weights[features])
         return 1 / (1 + np.exp(-total))
 
 
-def present_features(texts: pa.Array, feature: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct (row, bucket) pairs of the texts' n-grams; with ``feature``, (row, feature) pairs of those it keeps."""
-    found_rows, found = [], []
+def present_features(texts: pa.Array, feature: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Distinct (row, bucket) pairs of the texts' n-grams, some rows at a time; with ``feature``, (row, feature) pairs of those it keeps."""
     for first, offsets, data in text_blocks(texts):
         grams = LOWER[data].astype(np.uint64)
         packed = grams
-        pairs = []
+        pairs = [np.zeros(0, np.int64)]
         for order in range(2, max(ORDERS) + 1):
             packed = (packed[:-1] << np.uint64(8)) | grams[order - 1 :]
             if order not in ORDERS or not len(packed):
                 continue
-            bucket = (mix(packed + np.uint64(order << 56)) >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
+            bucket = (mix(packed + np.uint64(order << 56)) >> np.uint64(64 - BUCKET_BITS)).astype(np.int32)
             at = np.arange(len(bucket)) if feature is None else np.flatnonzero(feature[bucket] >= 0)
             row = np.searchsorted(offsets, at, "right") - 1
             inside = at + order <= offsets[row + 1]
             kept = bucket[at[inside]] if feature is None else feature[bucket[at[inside]]]
             pairs.append((row[inside] << BUCKET_BITS) | kept)
-        if pairs:
-            distinct = np.unique(np.concatenate(pairs))
-            found_rows.append((distinct >> BUCKET_BITS) + first)
-            found.append(distinct & ((1 << BUCKET_BITS) - 1))
-    empty = np.zeros(0, np.int64)
-    return np.concatenate([empty, *found_rows]), np.concatenate([empty, *found])
+        distinct = np.unique(np.concatenate(pairs))
+        yield (distinct >> BUCKET_BITS) + first, distinct & ((1 << BUCKET_BITS) - 1)
 
 
 def log_count_ratio(n_toxic: int, n_clean: int) -> tuple[Column, Column]:
@@ -116,9 +111,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINI
         counts = np.zeros((2, 1 << BUCKET_BITS), np.int32)
         for batch in batches:
             toxic = batch.column("toxic").to_numpy(zero_copy_only=False)
-            row, bucket = present_features(batch.column("text"))
-            for label in (0, 1):
-                counts[label] += np.bincount(bucket[toxic[row] == label], minlength=1 << BUCKET_BITS).astype(np.int32)
+            for row, bucket in present_features(batch.column("text")):
+                for label in (0, 1):
+                    np.add.at(counts[label], bucket[toxic[row] == label], 1)
         used = np.flatnonzero(counts.any(0))
         columns = [pa.array(column) for column in (used, counts[1, used], counts[0, used])]
         yield pa.RecordBatch.from_arrays(columns, ["bucket", "toxic", "clean"])
@@ -130,7 +125,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINI
     feature[best["bucket"].to_numpy()] = np.arange(len(best))
 
     def vectors(texts: pa.Array) -> pa.Array:
-        row, found = present_features(texts, feature)
+        pairs = [(np.zeros(0, np.int64), np.zeros(0, np.int64)), *present_features(texts, feature)]
+        row, found = map(np.concatenate, zip(*pairs))
         ends = np.searchsorted(row, np.arange(len(texts) + 1)).astype(np.int32)
         return pa.ListArray.from_arrays(pa.array(ends), pa.array(found.astype(np.int32)))
 
