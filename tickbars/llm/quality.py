@@ -178,7 +178,7 @@ def _mean_bits(known: np.ndarray, bits: np.ndarray):
 
     def score(texts: pa.Array) -> pa.Array:
         out = [np.zeros(0)]
-        for _, offsets, data in text_blocks(texts):
+        for _, offsets, data in text_blocks(texts, 1 << 20):
             cost = np.zeros(len(data), np.float32)
             if len(data) and len(known):
                 code, number = sequences(data, offsets)

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from tickbars.workspace import new_run_dir
 
-#: Bytes of text that one step of numpy work covers; a longer text is taken alone.
-BLOCK_BYTES = 1 << 20
+#: Bytes of text that one step of numpy work covers; a longer text is taken alone. A step may need a hundred times as much memory.
+BLOCK_BYTES = 1 << 18
 
 SPACES = np.zeros(256, bool)
 SPACES[[0x20, *range(0x09, 0x0E)]] = True
