@@ -58,7 +58,8 @@ def present_features(texts: pa.Array, feature: np.ndarray | None = None) -> Iter
             inside = at + order <= offsets[row + 1]
             kept = bucket[at[inside]] if feature is None else feature[bucket[at[inside]]]
             pairs.append((row[inside] << BUCKET_BITS) | kept)
-        distinct = np.unique(np.concatenate(pairs))
+        distinct = np.sort(np.concatenate(pairs))
+        distinct = distinct[np.diff(distinct, prepend=-1) != 0]
         yield (distinct >> BUCKET_BITS) + first, distinct & ((1 << BUCKET_BITS) - 1)
 
 
