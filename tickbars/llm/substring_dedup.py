@@ -62,21 +62,20 @@ def parse(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.nda
 
 
 def parse_texts(length: int):
-    """Column function from text to its phrases."""
-    names = {"trigger": pa.int64(), "context": pa.int64(), "begin": pa.int32(), "end": pa.int32()}
+    """Map batches of row key and text to the texts' phrases, one row each."""
 
-    def phrases(texts: pa.Array) -> pa.Array:
-        found, counts = [], []
-        for _, offsets, data in text_blocks(texts):
-            for start, stop in zip(offsets[:-1], offsets[1:]):
-                found.append(parse(data[start:stop], length))
-                counts.append(len(found[-1][0]))
-        columns = [np.concatenate([np.zeros(0, np.int64), *(part.view(np.int64) for part in parts)]) for parts in zip(*found)]
-        columns = columns or [np.zeros(0, np.int64)] * len(names)
-        rows = pa.StructArray.from_arrays([pa.array(c).cast(kind) for c, kind in zip(columns, names.values())], list(names))
-        return pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(counts, dtype=np.int64))).astype(np.int32)), rows)
+    def phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = [batch.column(name).to_numpy() for name in ROW_KEY]
+            for first, offsets, data in text_blocks(batch.column("text")):
+                found = [parse(data[start:stop], length) for start, stop in zip(offsets[:-1], offsets[1:])]
+                row = np.repeat(np.arange(first, first + len(found)), [len(part[0]) for part in found])
+                trigger, context, begin, end = map(np.concatenate, zip(*found))
+                columns = [*(key[row] for key in keys), trigger.view(np.int64), context.view(np.int64)]
+                columns += [begin.astype(np.int32), end.astype(np.int32)]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], [*ROW_KEY, "trigger", "context", "begin", "end"])
 
-    return F.arrow_udf(phrases, "array<struct<trigger: bigint, context: bigint, begin: int, end: int>>")
+    return phrases
 
 
 def _run_of_each(*columns: np.ndarray) -> np.ndarray:
@@ -137,10 +136,10 @@ def packed_texts(docs: DataFrame) -> DataFrame:
 
 def repeated_ranges(docs: DataFrame, length: int = REPEAT_BYTES) -> DataFrame:
     """Row key, begin and end: strings of ``length`` bytes that start from begin to before end occur elsewhere too."""
-    phrases = docs.select(*row_key(), F.explode(parse_texts(length)("text")).alias("p")).select(*ROW_KEY, "p.*")
+    kinds = "row_hash bigint, row_check int, trigger bigint, context bigint, begin int, end int"
+    phrases = docs.select(*row_key(), "text").mapInArrow(parse_texts(length), kinds)
     ordered = phrases.repartitionByRange(*_PARSED).sortWithinPartitions(*_PARSED)
-    kinds = "row_hash bigint, row_check int, trigger bigint, context bigint, begin int, end int, repeated boolean"
-    sorted_parse = staged(ordered.mapInPandas(_sorted_phrases, kinds).select(*ROW_KEY, "begin", "end", "repeated"), "repeated-phrases")
+    sorted_parse = staged(ordered.mapInPandas(_sorted_phrases, f"{kinds}, repeated boolean").select(*ROW_KEY, "begin", "end", "repeated"), "repeated-phrases")
 
     def strings(texts: pa.Array, sizes: pa.Array, begins: pa.Array, ends: pa.Array) -> pa.Array:
         out = []
