@@ -28,7 +28,7 @@ from tickbars.llm.text import ROW_KEY, RollingHash, read_documents, row_key, sta
 
 REPEAT_BYTES = 200
 #: Bytes that a trigger's hash covers. Longer ones tell more strings apart at once but lie closer together:
-#: from 48 to 130 bytes, English prose gives twice the phrases and under half the dictionary's strings.
+#: from 48 to 130 bytes, prose in four languages gave nearly twice the phrases and under half the dictionary's strings.
 TRIGGER_BYTES = 120
 _PARSED = ["trigger", "context", *ROW_KEY, "begin"]
 
