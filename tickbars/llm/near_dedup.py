@@ -9,14 +9,16 @@ long document costs hardly more than a short one, since its many regions need
 little time to yield enough darts.
 
 Documents with the same shingles form one class before anything is compared.
-Classes that agree on a band of coordinates become candidates, exact shingle
-weights decide which candidates are linked, and linked classes are joined into
-groups by label propagation.
+Classes that agree on a band of coordinates share a bucket, and all classes of a
+bucket are compared by their exact shingle weights: pair by pair in a small
+bucket, block by block as products of matrices in a crowded one.  Linked classes
+are joined into groups by label propagation.
 """
 
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -31,6 +33,10 @@ _COORDINATES = BANDS * BAND_ROWS
 #: Darts that a document expects to see before the first look; coordinates still empty then double its time.
 _DARTS = _COORDINATES * (np.log(_COORDINATES) + 2)
 _SHINGLE_BITS = np.uint64(40)
+#: Classes in a bucket that are still compared pair by pair.
+PAIRED_CLASSES = 16
+#: Classes in a block of a crowded bucket; every two blocks meet in one step, which holds both.
+BLOCK_CLASSES = 512
 
 
 def shingle_regions(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -128,6 +134,72 @@ def similarities(ones: pa.Array, others: pa.Array) -> pa.Array:
     return pa.array(out, pa.float64())
 
 
+def shared_regions(sets: list[np.ndarray], ones: np.ndarray, others: np.ndarray, columns: int = 4096) -> np.ndarray:
+    """How many regions each of the sets numbered ``ones`` shares with each of ``others``."""
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, region, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    common = times > 1
+    kept = common[region]
+    owner, region = owner[kept], (np.cumsum(common) - 1)[region[kept]]
+    order = np.argsort(region, kind="stable")
+    owner, region = owner[order], region[order]
+    out = np.zeros((len(ones), len(others)), np.float32)
+    for first in range(0, int(common.sum()), columns):
+        part = slice(*np.searchsorted(region, (first, first + columns)))
+        held = np.zeros((len(sets), columns), np.float32)
+        held[owner[part], region[part] - first] = 1
+        out += held[ones] @ held[others].T
+    return out
+
+
+def block_links(bands: np.ndarray, sets: list[np.ndarray], block: np.ndarray, number: int, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """Compare the classes of one block with each other, or those of two blocks across.
+
+    Gives each class the first one that it is linked with over any number of links, and its number of links.  Pairs
+    that already share a band before ``number`` are left to that band.
+    """
+    ones, others = np.flatnonzero(block == block.min()), np.flatnonzero(block == block.max())
+    new = ones[:, None] != others
+    for i in range(number):
+        new &= bands[ones, i][:, None] != bands[others, i]
+    label, links = np.arange(len(sets)), np.zeros(len(sets), np.int64)
+    if not new.any():
+        return label, links
+    sizes = np.array([len(s) for s in sets])
+    shared = shared_regions(sets, ones, others)
+    alike = new & (shared / (sizes[ones][:, None] + sizes[others] - shared) >= similarity)
+    links[ones] = alike.sum(1)
+    if block.min() != block.max():
+        links[others] = alike.sum(0)
+    one, other = np.nonzero(alike)
+    one, other = ones[one], others[other]
+    while (label[one] != label[other]).any():
+        least = np.minimum(label[one], label[other])
+        np.minimum.at(label, one, least)
+        np.minimum.at(label, other, least)
+        label = label[label]
+    return label, links
+
+
+def crowded_links(crowded: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """``a``, ``b`` and ``n_links`` from each step over blocks of crowded buckets: b has so many links and is joined with a."""
+    blocks = F.ceil(F.col("size") / BLOCK_CLASSES)
+    own = F.pmod(F.xxhash64("shingles", "number"), blocks)
+    placed = crowded.select("shingles", "number", "band", own.alias("block"), F.explode(F.sequence(F.lit(0).cast("bigint"), blocks - 1)).alias("met"))
+    step = ["number", "band", F.least("block", "met").alias("low"), F.greatest("block", "met").alias("high")]
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("shingles")
+        regions = [np.frombuffer(r, np.uint32) for r in rows["regions"]]
+        block = rows["block"].to_numpy()
+        shingles = rows["shingles"].to_numpy()
+        label, links = block_links(np.stack(rows["bands"]), regions, block, int(rows["number"].iloc[0]), similarity)
+        return pd.DataFrame({"a": shingles[label], "b": shingles, "n_links": links})[links > 0]
+
+    met = placed.select("shingles", "block", *step).join(sets, "shingles")
+    return met.groupBy("number", "band", "low", "high").applyInPandas(compare, "a bigint, b bigint, n_links bigint")
+
+
 def connected(links: DataFrame) -> DataFrame:
     """``node`` and ``label``, the smallest node that it is linked with over any number of links.
 
@@ -147,28 +219,34 @@ def connected(links: DataFrame) -> DataFrame:
 def near_copy_groups(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Row key, doc_id, group_id and n_links of every document.
 
-    group_id is the smallest doc_id of the group, and n_links counts the classes of other shingles found to be
-    similar.  A text without words, null included, has no copies: it is in no group, and its group_id is null.
+    group_id is the smallest doc_id of the group, and n_links counts the classes of other shingles that are
+    similar to the document's own.  A text without words, null included, has no copies: it is in no group, and its group_id is null.
     """
     signed = docs.select("doc_id", *row_key(), F.arrow_udf(signatures, "struct<shingles: bigint, bands: array<bigint>>")("text").alias("s"))
     members = staged(signed.select("doc_id", *ROW_KEY, "s.*"), "near-copy-signatures")
     classes = members.where("shingles is not null").groupBy("shingles").agg(F.min("doc_id").alias("first_id"))
     bands = members.select("shingles", F.posexplode("bands").alias("number", "band")).distinct()
-    # Each class meets the smallest one of its bucket and the one before it, so a bucket gives no more than two pairs a class.
-    bucket = Window.partitionBy("number", "band").orderBy("shingles")
-    near = bands.select("shingles", F.array(F.first("shingles").over(bucket), F.lag("shingles").over(bucket)).alias("others"))
-    pairs = near.select(F.explode("others").alias("a"), F.col("shingles").alias("b")).where("a < b").distinct()
-    pairs = staged(pairs, "near-copy-candidates")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("shingles")).distinct()
-    one_each = members.groupBy("shingles").agg(F.min(F.struct(*ROW_KEY)).alias("k")).join(wanted, "shingles").select("shingles", "k.*")
+    size = F.count("*").over(Window.partitionBy("number", "band"))
+    buckets = staged(bands.withColumn("size", size).where("size > 1"), "near-copy-buckets")
+    small = buckets.where(F.col("size") <= PAIRED_CLASSES).groupBy("number", "band").agg(F.collect_list("shingles").alias("others"))
+    each = small.select("number", F.explode("others").alias("a"), "others").select("number", "a", F.explode("others").alias("b"))
+    pairs = staged(each.where("a < b").groupBy("a", "b").agg(F.min("number").alias("number")), "near-copy-candidates")
+    wanted = buckets.select("shingles").distinct()
+    one_each = members.groupBy("shingles").agg(F.min(F.struct(*ROW_KEY, "bands")).alias("k")).join(wanted, "shingles").select("shingles", "k.*")
     sets = docs.select(*row_key(), F.arrow_udf(region_sets, "binary")("text").alias("regions"))
-    sets = staged(sets.join(one_each.hint("shuffle_hash"), ROW_KEY).select("shingles", "regions").dropDuplicates(["shingles"]), "near-copy-regions")
-    one, other = (sets.select(F.col("shingles").alias(name), F.col("regions").alias(f"{name}_regions")) for name in "ab")
+    sets = sets.join(one_each.hint("shuffle_hash"), ROW_KEY).select("shingles", "regions", "bands").dropDuplicates(["shingles"])
+    sets = staged(sets, "near-copy-regions")
+    one, other = (sets.select(F.col("shingles").alias(n), F.col("regions").alias(f"{n}_regions"), F.col("bands").alias(f"{n}_bands")) for n in "ab")
     compared = pairs.join(other, "b").join(one, "a")
     alike = F.arrow_udf(similarities, "double")("a_regions", "b_regions")
-    links = staged(compared.select("a", "b", alike.alias("similarity")).where(F.col("similarity") >= similarity), "near-copy-similar")
-    labels = connected(links.select("a", "b"))
-    degree = links.select(F.explode(F.array("a", "b")).alias("shingles")).groupBy("shingles").agg(F.count("*").alias("n_links"))
+    # A pair counts in the first band that it shares, which may be one where its bucket is crowded.
+    first_shared = F.array_position(F.zip_with("a_bands", "b_bands", lambda x, y: x == y), F.lit(True)) - 1
+    similar = compared.select("a", "b", (first_shared == F.col("number")).cast("bigint").alias("n_links"), alike.alias("similarity"))
+    links = staged(similar.where(F.col("similarity") >= similarity).drop("similarity"), "near-copy-similar")
+    crowded = staged(crowded_links(buckets.where(F.col("size") > PAIRED_CLASSES), sets, similarity), "near-copy-crowded")
+    labels = connected(links.select("a", "b").unionByName(crowded.where("a <> b").select("a", "b")))
+    counted = links.select(F.explode(F.array("a", "b")).alias("shingles"), "n_links").unionByName(crowded.select(F.col("b").alias("shingles"), "n_links"))
+    degree = counted.groupBy("shingles").agg(F.sum("n_links").alias("n_links"))
     labelled = classes.join(labels.withColumnRenamed("node", "shingles"), "shingles", "left").withColumn("label", F.coalesce("label", "shingles"))
     named = labelled.groupBy("label").agg(F.min("first_id").alias("group_id"))
     groups = labelled.join(named, "label").join(degree, "shingles", "left").select("shingles", "group_id", F.coalesce("n_links", F.lit(0)).alias("n_links"))
