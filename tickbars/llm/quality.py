@@ -1,12 +1,12 @@
 """Quality rules: plain counts of each text, and the perplexity of its characters.
 
-A modified Kneser-Ney model of five-character sequences is counted over all documents.
+A modified Kneser-Ney model of five-character sequences is counted over all different texts.
 It grows with the corpus, so Spark counts and smooths it as a table.  For scoring
 it is cut into sorted arrays of bounded size, and every text meets each of them.
 A sequence is scored as if it had been seen once less, or a text of rare
 sequences would be predicted by its own counts.  Every language has its own band
-of perplexities, set by its documents' quartiles; a document outside is junk:
-too predictable below, too irregular above.
+of perplexities, set by the quartiles of its different texts; a document outside is
+junk: too predictable below, too irregular above.  Copies of a text change neither.
 """
 
 from __future__ import annotations
@@ -100,7 +100,7 @@ def _packed(led: np.ndarray, number: np.ndarray, count: int, offsets: np.ndarray
 
 
 def count_sequences(docs: DataFrame) -> DataFrame:
-    """``sequence`` and ``times`` over all documents."""
+    """``sequence`` and ``times`` over all different texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -109,7 +109,7 @@ def count_sequences(docs: DataFrame) -> DataFrame:
                     code, number = sequences(data, offsets)
                     yield pa.RecordBatch.from_arrays([pa.array(code), pa.array(np.bincount(number))], ["sequence", "times"])
 
-    return docs.select("text").mapInArrow(count, "sequence bigint, times bigint").groupBy("sequence").agg(F.sum("times").alias("times"))
+    return docs.select("text").distinct().mapInArrow(count, "sequence bigint, times bigint").groupBy("sequence").agg(F.sum("times").alias("times"))
 
 
 def _discounts(levels: list[DataFrame]) -> list[list[float]]:
@@ -237,11 +237,13 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     that pass are kept if their bits lie in their language's band; documents without a language form one of their own.
     """
     counts = F.arrow_udf(measures, ", ".join(f"{name} bigint" for name in _COUNTS).join(("struct<", ">")))
-    measured = docs.select("doc_id", "lang", *row_key(), counts("text").alias("m")).select("doc_id", "lang", *ROW_KEY, "m.*")
+    measured = docs.select("doc_id", "lang", *row_key(), F.xxhash64("text").alias("text_hash"), counts("text").alias("m"))
+    measured = measured.select("doc_id", "lang", *ROW_KEY, "text_hash", "m.*")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     judged = staged(measured.join(score_bits(docs), ROW_KEY).withColumn("base_failed", failed), "quality-measures")
     quartiles = F.percentile_approx("bits", [0.25, 0.75], 10_000)
-    bands = judged.where("not base_failed").groupBy(F.col("lang").alias("band")).agg(quartiles.alias("q"))
+    different = judged.where("not base_failed").groupBy(F.col("lang").alias("band"), "text_hash").agg(F.min("bits").alias("bits"))
+    bands = different.groupBy("band").agg(quartiles.alias("q"))
     reach = BAND_WIDTH * (F.col("q")[1] - F.col("q")[0])
     bands = bands.select("band", (F.col("q")[0] - reach).alias("lowest"), (F.col("q")[1] + reach).alias("highest"))
     inside = F.coalesce(F.col("bits").between(F.col("lowest"), F.col("highest")), F.lit(False))
