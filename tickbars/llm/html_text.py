@@ -1,8 +1,11 @@
 """Extract the main text of web pages by wrappers inferred from each host's own pages.
 
+A host may use several templates.  Pages belong to the same one if their text lies
+in the same sections, and each template has its own wrapper.
+
 A wrapper is a regular expression without alternatives over a page's tags and
 text slots.  It starts as one page's token stream, in which runs of equal
-neighbours fold into a repeated group; then the host's other streams are
+neighbours fold into a repeated group; then the template's other streams are
 aligned with it one after another, and what only some have becomes optional.
 The slots of the finished wrapper that belong to the article give the text.
 
@@ -15,7 +18,7 @@ from __future__ import annotations
 import html
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from difflib import SequenceMatcher
 
 import pandas as pd
@@ -23,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Parts of a host's distinct token streams that are aligned at the same time, and of its pages in the last join.
+#: Parts of a template's distinct token streams that are aligned at the same time, and of its pages in the last join.
 PARTS = 32
 SLOT = "#text"
 
@@ -48,6 +51,8 @@ ASIDE_WORDS = set(
     "related reply replies respond search share sharing sidebar signup social sponsor sponsored subscribe tags toolbar widget".split()
 )
 MAIN_TAGS = {"article", "main"}
+#: Elements that lay out a page; others, such as lists and quotes, come with its text.
+SECTION_TAGS = {"article", "div", "main", "section", "td"}
 MAIN_WORDS = set("article articlebody content entry main post story".split())
 
 
@@ -151,13 +156,18 @@ def _is_aside(path: tuple[str, ...]) -> bool:
 def main_slots(wrapper: list, sizes: dict[tuple[str, ...], int]) -> set[tuple[str, ...]]:
     """The wrapper's slots that hold the article.
 
-    They lie in an element marked as such, or else in the one that directly holds the most text.
+    They lie in an element marked as such, or else in the one that directly holds the most text.  Marked elements with
+    less text than another one beside them are previews of other articles.
     """
     slots = {path for path in slot_paths(wrapper) if not _is_aside(path)} | {path for path in sizes if not _is_aside(path)}
     for marks in (lambda tag, names: tag == "article" or "articlebody" in names, lambda tag, names: tag == "main" or "main" in names):
         marked = {path for path in slots if any(marks(*(e.split(".")[0], e.split(".")[1:])) for e in path)}
-        if marked:
+        beside: dict[tuple[str, ...], int] = {}
+        for path in slots - marked:
+            beside[path[:-1]] = beside.get(path[:-1], 0) + sizes.get(path, 0)
+        if marked and sum(sizes.get(path, 0) for path in marked) >= max(beside.values(), default=0):
             return marked
+        slots -= marked
     held: dict[tuple[str, ...], int] = {}
     for path in slots:
         held[path[:-1]] = held.get(path[:-1], 0) + sizes.get(path, 0) * (2 if MAIN_WORDS.intersection(".".join(path).split(".")) else 1)
@@ -165,10 +175,17 @@ def main_slots(wrapper: list, sizes: dict[tuple[str, ...], int]) -> set[tuple[st
     return {path for path in slots if path[: len(best)] == best}
 
 
+def template_of(paths: Iterable[tuple[str, ...]]) -> str:
+    """The sections of a page that hold text, which pages of the same template share."""
+    sections = {path[: i + 1] for path in paths if not _is_aside(path) for i, e in enumerate(path) if e.split(".")[0] in SECTION_TAGS}
+    return " ".join(sorted(map("/".join, sections)))
+
+
 def _merge(parts: Iterator[tuple[list, dict[tuple[str, ...], int]]]) -> tuple[list, dict[tuple[str, ...], int]]:
-    wrapper, sizes = None, {}
+    wrapper, sizes, last = None, {}, None
     for stream, own in parts:
-        wrapper = stream if wrapper is None else align(wrapper, stream)
+        if stream != last:
+            wrapper, last = stream if wrapper is None else align(wrapper, stream), stream
         for path, size in own.items():
             sizes[path] = sizes.get(path, 0) + size
     return wrapper or [], sizes
@@ -189,7 +206,7 @@ def host_of(url):
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """host, ``wrapper`` and ``slots``, the paths of its main slots, both as JSON."""
+    """host, template, ``wrapper`` as JSON and ``slots``, the paths of its main slots."""
 
     def streams(pages: pa.Array) -> pa.Array:
         rows = []
@@ -198,43 +215,48 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
             sizes: dict[tuple[str, ...], int] = {}
             for path, text in slots:
                 sizes[path] = sizes.get(path, 0) + len(text)
-            rows.append({"stream": json.dumps(token_stream(slots)), "sizes": _dump([], sizes)})
-        return pa.array(rows, pa.struct([("stream", pa.string()), ("sizes", pa.string())]))
+            places = json.dumps(sorted(sizes))
+            rows.append({"template": template_of(sizes), "stream": json.dumps(token_stream(slots)), "places": places, "sizes": _dump([], sizes)})
+        return pa.array(rows, pa.struct([(name, pa.string()) for name in ("template", "stream", "places", "sizes")]))
 
-    found = F.arrow_udf(streams, "struct<stream: string, sizes: string>")("html")
-    seen = pages.select(host_of("url").alias("host"), found.alias("s")).groupBy("host", "s.stream").agg(F.max("s.sizes").alias("sizes"))
+    found = F.arrow_udf(streams, "struct<template: string, stream: string, places: string, sizes: string>")("html")
+    rows = pages.select(host_of("url").alias("host"), found.alias("s")).select("host", F.xxhash64("s.template").alias("template"), "s.stream", "s.places", "s.sizes")
+    seen = rows.groupBy("host", "template", "stream").agg(F.max("sizes").alias("sizes"))
 
     def part(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("stream")
         merged = _merge((json.loads(stream), _load(sizes)[1]) for stream, sizes in zip(rows["stream"], rows["sizes"]))
-        return pd.DataFrame({"host": rows["host"].iloc[:1], "part": rows["part"].iloc[:1], "partial": [_dump(*merged)]})
+        return rows[["host", "template", "part"]].iloc[:1].assign(partial=[_dump(*merged)])
 
     def whole(rows: pd.DataFrame) -> pd.DataFrame:
         wrapper, sizes = _merge(map(_load, rows.sort_values("part")["partial"]))
-        return pd.DataFrame({"host": rows["host"].iloc[:1], "wrapper": [json.dumps(wrapper)], "slots": [json.dumps(sorted(main_slots(wrapper, sizes)))]})
+        slots = sorted(map("/".join, main_slots(wrapper, sizes)))
+        return rows[["host", "template"]].iloc[:1].assign(wrapper=[json.dumps(wrapper)], slots=[slots])
 
     parted = seen.withColumn("part", F.pmod(F.hash("stream"), F.lit(PARTS)))
-    partial = parted.groupBy("host", "part").applyInPandas(part, "host string, part int, partial string")
-    return partial.groupBy("host").applyInPandas(whole, "host string, wrapper string, slots string")
+    partial = parted.groupBy("host", "template", "part").applyInPandas(part, "host string, template bigint, part int, partial string")
+    return partial.groupBy("host", "template").applyInPandas(whole, "host string, template bigint, wrapper string, slots array<string>")
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
     """page_id, url and ``text``, the article's blocks joined by one space; empty for a page without one or without html."""
 
-    def article(pages: pa.Array, slots: pa.Array) -> pa.Array:
-        known: dict[str, set[tuple[str, ...]]] = {}
-        out = []
-        for page, paths in zip(pages, slots):
-            paths = paths.as_py()
-            if paths not in known:
-                known[paths] = {tuple(path) for path in json.loads(paths)}
-            out.append(" ".join(text for path, text in text_slots(page.as_py()) if path in known[paths]))
-        return pa.array(out, pa.string())
-
-    wrappers = infer_wrappers(pages).select("host", "slots", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))).alias("part"))
-    rows = pages.select("page_id", "url", "html", host_of("url").alias("host"), F.pmod(F.hash("page_id", "url"), F.lit(PARTS)).alias("part"))
-    joined = rows.join(wrappers.hint("shuffle_hash"), ["host", "part"])
-    return joined.select("page_id", "url", F.arrow_udf(article, "string")("html", "slots").alias("text"))
+    def parse(pages: pa.Array) -> pa.Array:
+        rows = []
+        for page in pages:
+            slots = list(text_slots(page.as_py()))
+            blocks = [{"path": "/".join(path), "text": text} for path, text in slots]
+            rows.append({"template": template_of({path for path, _ in slots}), "blocks": blocks})
+        block = pa.struct([("path", pa.string()), ("text", pa.string())])
+        return pa.array(rows, pa.struct([("template", pa.string()), ("blocks", pa.list_(block))]))
+
+    wrappers = infer_wrappers(pages).select("host", "template", "slots", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))).alias("part"))
+    parsed = F.arrow_udf(parse, "struct<template: string, blocks: array<struct<path: string, text: string>>>")("html")
+    rows = pages.select("page_id", "url", host_of("url").alias("host"), F.pmod(F.hash("page_id", "url"), F.lit(PARTS)).alias("part"), parsed.alias("p"))
+    rows = rows.select("page_id", "url", "host", "part", F.xxhash64("p.template").alias("template"), "p.blocks")
+    joined = rows.join(wrappers.hint("shuffle_hash"), ["host", "template", "part"])
+    main = F.filter("blocks", lambda block: F.array_contains("slots", block["path"]))
+    return joined.select("page_id", "url", F.array_join(F.transform(main, lambda block: block["text"]), " ").alias("text"))
 
 
 def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
