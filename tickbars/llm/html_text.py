@@ -221,10 +221,11 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
 
     found = F.arrow_udf(streams, "struct<template: string, stream: string, places: string, sizes: string>")("html")
     rows = pages.select(host_of("url").alias("host"), found.alias("s")).select("host", F.xxhash64("s.template").alias("template"), "s.stream", "s.places", "s.sizes")
-    seen = rows.groupBy("host", "template", "stream").agg(F.max("sizes").alias("sizes"))
+    # folding hides how deep elements are nested, so pages with the same stream can have text in different places
+    seen = rows.groupBy("host", "template", "stream", "places").agg(F.max("sizes").alias("sizes"))
 
     def part(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("stream")
+        rows = rows.sort_values(["stream", "places"])
         merged = _merge((json.loads(stream), _load(sizes)[1]) for stream, sizes in zip(rows["stream"], rows["sizes"]))
         return rows[["host", "template", "part"]].iloc[:1].assign(partial=[_dump(*merged)])
 
