@@ -2,7 +2,8 @@
 
 Words are canonicalised first: numbers, units and capitalised names become
 typed placeholders.  Windows of five canonical words are looked up among the
-benchmark's by hash.  A document holds an item if it has at least 0.8 of the
+benchmark's by hash.  A capital that starts a sentence may belong to a name or
+not, so such windows are looked up both ways.  A document holds an item if it has at least 0.8 of the
 item's windows and its slots are consistent, that is, whatever took the place
 of one filler of the item is the same throughout.  All of it runs as DataFrame
 functions.
@@ -33,23 +34,27 @@ MARKS = ".,;:!?|()[]{}<>\"'*#$&/-_"
 
 
 def template(word: Column, before: Column) -> Column:
-    """The placeholder of a number, unit or name; any other word in lower case.
+    """Hash of the placeholder of a number, unit or name, or of any other word in lower case; and ``maybe_name``.
 
-    A name starts with one capital and doesn't follow the end of a sentence; ``before`` is the word before, null if none.
+    A name starts with one capital.  After the end of a sentence, or with no word ``before``, any word does, so there the
+    word itself is hashed and maybe_name is true.
     """
     first, second = F.substring(word, 1, 1), F.substring(word, 2, 1)
-    inside = ~F.substring(before, -1, 1).isin(*".!?:;|")
-    return (
+    inside = F.coalesce(~F.substring(before, -1, 1).isin(*".!?:;|"), F.lit(False))
+    capital = (first != F.lower(first)) & (second == F.lower(second))
+    placeholder = (
         F.when(first.between("0", "9"), "<number>")
-        .when((first != F.lower(first)) & (second == F.lower(second)) & inside, "<name>")
+        .when(capital & inside, "<name>")
         .when(word.isin(UNITS), "<unit>")
         .otherwise(F.lower(word))
     )
+    return F.struct(F.xxhash64(placeholder).alias("hash"), (capital & ~inside).alias("maybe_name"))
 
 
 def template_windows(texts: DataFrame, *keys: str) -> DataFrame:
     """``keys``, and for each window of five words its place and its template's hash; ``fillers`` are all words' hashes.
 
+    A window with a word that may be a name gives a second row, in which it is one.
     A text of one to four words is one window; a null or blank one has none.
     """
     marked = F.filter(F.split(F.translate("text", "\t\n\x0b\x0c\r", " " * 5), " "), lambda w: w != "")
@@ -60,13 +65,17 @@ def template_windows(texts: DataFrame, *keys: str) -> DataFrame:
     )
     hashed = bare.select(
         *keys,
-        F.transform("words", lambda w, i: F.xxhash64(template(w, F.get("marked", i - 1)))).alias("templates"),
+        F.transform("words", lambda w, i: template(w, F.get("marked", i - 1))).alias("templates"),
         F.transform("words", lambda w: F.xxhash64(F.lower(w))).alias("fillers"),
     )
     last = F.greatest(F.size("templates") - WINDOW_WORDS, F.lit(0))
     placed = hashed.select("*", F.explode(F.sequence(F.lit(0), last)).alias("place"))
-    window = F.xxhash64(*[F.get("templates", F.col("place") + i) for i in range(WINDOW_WORDS)])
-    return placed.select(*keys, "place", window.alias("window"), "fillers")
+    words = [F.get("templates", F.col("place") + i) for i in range(WINDOW_WORDS)]
+    plain = F.xxhash64(*[w["hash"] for w in words])
+    named = F.xxhash64(*[F.when(w["maybe_name"], F.xxhash64(F.lit("<name>"))).otherwise(w["hash"]) for w in words])
+    both = placed.select(*keys, "place", "fillers", plain.alias("plain"), named.alias("named"))
+    window = F.when(F.col("plain") == F.col("named"), F.array("plain")).otherwise(F.array("plain", "named"))
+    return both.select(*keys, "place", F.explode(window).alias("window"), "fillers")
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
