@@ -1,6 +1,6 @@
 """Quality rules: plain counts of each text, and the perplexity of its characters.
 
-A modified Kneser-Ney model of five-character sequences is counted over all different texts.
+A modified Kneser-Ney model of five-byte sequences is counted over all different texts.
 It grows with the corpus, so Spark counts and smooths it as a table.  For scoring
 it is cut into sorted arrays of bounded size, and every text meets each of them.
 A sequence is scored as if it had been seen once less, or a text of rare
@@ -45,13 +45,16 @@ SYMBOLS = b"#*$%&|<>"
 
 
 def _folded() -> np.ndarray:
-    """What each byte counts as: letters without case, and one sign each for digits, blanks, symbols and other marks."""
+    """What each byte counts as: letters without case, and one sign each for digits, blanks, symbols and other marks.
+
+    Bytes beyond ASCII stay as they are, so that all letters of other scripts differ.
+    """
     out = np.full(256, ord("."), np.uint8)
     out[SPACES] = ord(" ")
     out[65:91] = out[97:123] = np.arange(97, 123)
     out[48:58] = ord("0")
     out[list(SYMBOLS)] = ord("#")
-    out[128:192], out[192:] = 128, 192  # letters beyond ASCII
+    out[128:] = np.arange(128, 256)
     return out
 
 
