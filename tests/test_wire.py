@@ -52,7 +52,7 @@ def test_typed_double(spark):
         (1, t, 43210.123, "B", 1e-05),
         (2, t, None, "AAA", None),
         (3, None, 1.5, "A", None),
-        (4, None, 1.0, None, None),
+        (4, t, 1.0, None, None),
         (5, None, None, None, None),
         (6, None, None, None, None),
         (7, None, None, None, None),
@@ -62,6 +62,14 @@ def test_typed_double(spark):
     ]
 
 
+def test_integer_times_are_seconds_unless_only_text_is_accepted(spark):
+    times = ["1704067201", "-62135596800", "253402300799", "253402300800", "-62135596801", "1.0", "9" * 19, "9" * 30, '"1704067201"', "true"]
+    df = records_df(spark, [f'{{"price": 1, "ts": {t}}}' for t in times])
+    expected = [1704067201, -62135596800, 253402300799] + [None] * 7
+    assert [r[1] for r in decoded(records.decode_typed(df))] == [None if s is None else s * 1_000_000 for s in expected]
+    assert {r[1] for r in decoded(records.decode_typed(df, text_times=True))} == {None}
+
+
 def test_typed_float_rounds_to_32_bits(spark):
     out = records.decode_typed(records_df(spark), numeric="float").where("offset = 1").first()
     assert out.price == 43210.12109375

@@ -15,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tickbars.functions.timefmt import iso_to_timestamp
+from tickbars.functions.timefmt import END_EPOCH_MS, MIN_EPOCH_MS, iso_to_timestamp
 
 # A quoted number the relay writes: decimal or scientific notation, whole text.
 NUMERIC_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -47,21 +47,33 @@ def variant_string(v: Column) -> Column:
 _END = "\u2403 end of text"
 
 
-def strict_json(text: Column, parse: Callable[[Column], Column] = F.try_parse_json) -> Column:
-    """Text that holds exactly one JSON value, white space around it allowed, as a variant; else NULL.
+def end_marked(text: Column, parse: Callable[[Column], Column] = F.try_parse_json) -> Column:
+    """``text`` parsed as the first of two array elements, the other a mark; read it with ``value_before_mark``.
 
     Spark's parser stops after the first value and ignores what follows.  Here
-    the text is parsed as the first of two elements, so whatever follows its
-    value either breaks the array or moves the mark behind it.  The lambda binds
-    the parsed array once, so the text is parsed once.
+    whatever follows the text's value either breaks the array or moves the mark.
+    """
+    return parse(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
+
+
+def value_before_mark(marked: Column, kind: str = "variant") -> Column:
+    """The one JSON value that ``end_marked`` text holds, as ``kind``; NULL if it holds anything else."""
+    alone = (F.try_variant_get(marked, "$[1]", "string") == _END) & F.try_variant_get(marked, "$[2]", "variant").isNull()
+    return F.when(alone, F.try_variant_get(marked, "$[0]", kind))
+
+
+def strict_json(text: Column, parse: Callable[[Column], Column] = F.try_parse_json, kind: str = "variant") -> Column:
+    """Text that holds exactly one JSON value, white space around it allowed, as a variant; else NULL.
+
+    For use inside an expression: a lambda binds the parsed text, so that it is
+    parsed once.  Where the parsed text can be a column of its own,
+    ``parsed.with_json`` is faster.
     """
-    pair = F.try_variant_get(parse(F.concat(F.lit("["), text, F.lit(f',"{_END}"]'))), "$", "array<variant>")
-    whole = F.filter(F.array(pair), lambda p: (F.size(p) == 2) & (F.try_variant_get(F.get(p, F.lit(1)), "$", "string") == _END))
-    return F.get(F.get(whole, F.lit(0)), F.lit(0))
+    return F.get(F.transform(F.array(end_marked(text, parse)), lambda m: value_before_mark(m, kind)), F.lit(0))
 
 
 # The four wire fields, each kept as a variant so its JSON type can be checked.
-_WIRE_FIELDS = "struct<ts: variant, price: variant, currency: variant, volume: variant>"
+WIRE_FIELDS = "struct<ts: variant, price: variant, currency: variant, volume: variant>"
 
 
 def wire_fields(text: Column) -> Column:
@@ -70,22 +82,24 @@ def wire_fields(text: Column) -> Column:
     NULL when the text is not a complete, valid JSON object (truncated text
     included); an absent key is a SQL NULL field and JSON null a variant null.
     """
-    return F.try_variant_get(strict_json(text), "$", _WIRE_FIELDS)
+    return strict_json(text, kind=WIRE_FIELDS)
 
 
-def decode_trade(text: Column, numeric: str = "double", coerce: bool = False) -> Column:
+def decode_trade(text: Column, numeric: str = "double", coerce: bool = False, text_times: bool = False) -> Column:
     """Decode wire-trade JSON text into ``struct<ts, price, currency, volume>``.
 
-    ``ts`` is a JSON string ``yyyy-MM-ddTHH:mm:ss`` read as UTC.  ``price`` and
+    ``ts`` is a JSON string ``yyyy-MM-ddTHH:mm:ss`` read as UTC or, unless only
+    ``text_times`` are accepted, a JSON integer of seconds since 1970; times
+    outside the years 1 to 9999 give NULL.  ``price`` and
     ``volume`` are JSON numbers of type ``numeric`` (``double`` or ``float``);
     with ``coerce`` a JSON string holding a whole decimal or scientific number is
     accepted too, as the relay writes them.  ``currency`` is a JSON string.
     Any other JSON type gives NULL for that field only.
     """
-    return decode_fields(wire_fields(text), numeric=numeric, coerce=coerce)
+    return decode_fields(wire_fields(text), numeric=numeric, coerce=coerce, text_times=text_times)
 
 
-def decode_fields(d: Column, numeric: str = "double", coerce: bool = False) -> Column:
+def decode_fields(d: Column, numeric: str = "double", coerce: bool = False, text_times: bool = False) -> Column:
     """``decode_trade`` applied to the output of ``wire_fields``."""
 
     def number(v: Column) -> Column:
@@ -95,10 +109,15 @@ def decode_fields(d: Column, numeric: str = "double", coerce: bool = False) -> C
             value = value.when(quoted.rlike(NUMERIC_TEXT), quoted.try_cast(numeric))
         return value
 
+    ts = iso_to_timestamp(variant_string(d["ts"]))
+    if not text_times:
+        seconds = F.when(F.schema_of_variant(d["ts"]) == F.lit("BIGINT"), F.variant_get(d["ts"], "$", "bigint"))
+        in_calendar = (seconds >= F.lit(MIN_EPOCH_MS // 1000)) & (seconds < F.lit(END_EPOCH_MS // 1000))
+        ts = F.coalesce(ts, F.timestamp_seconds(F.when(in_calendar, seconds)))
     return F.when(
         d.isNotNull(),
         F.struct(
-            iso_to_timestamp(variant_string(d["ts"])).alias("ts"),
+            ts.alias("ts"),
             number(d["price"]).alias("price"),
             variant_string(d["currency"]).alias("currency"),
             number(d["volume"]).alias("volume"),

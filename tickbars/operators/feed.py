@@ -26,8 +26,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickbars.functions.timefmt import END_EPOCH_MS, MIN_EPOCH_MS, epoch_ms_to_iso, epoch_ms_to_second
-from tickbars.functions.wire import strict_json, variant_is_number
-from tickbars.operators.parsed import with_parsed
+from tickbars.functions.wire import variant_is_number
+from tickbars.operators.parsed import with_json
 
 # Raw trade keys, each kept as a variant so that absent (SQL NULL), JSON null
 # and the JSON type of each value can be told apart.
@@ -52,7 +52,7 @@ def parse_frames(frames: DataFrame) -> DataFrame:
     null); ``elements`` is the array of raw trades as structs of variants
     (NULL unless data is an array; an element that is not an object is NULL).
     """
-    parsed = with_parsed(frames, frames.columns, "doc", strict_json(F.col("value")))
+    parsed = with_json(frames, frames.columns, "doc", F.col("value"))
     return (
         parsed.withColumn("data", F.variant_get(F.col("doc"), "$.data", "variant"))
         .withColumn("_raw", F.try_variant_get(F.col("doc"), "$.data", "array<variant>"))
@@ -176,7 +176,8 @@ def trade_frames(frames: DataFrame) -> DataFrame:
 
 def flatten(frames: DataFrame) -> DataFrame:
     """One row per data element of each trade frame: ``frame_id, pos, element`` (its JSON text)."""
-    parsed = frames.select("frame_id", F.try_variant_get(strict_json(F.col("value")), "$.data", "array<variant>").alias("_a"))
+    doc = with_json(frames, ("frame_id",), "_doc", F.col("value"))
+    parsed = doc.select("frame_id", F.try_variant_get("_doc", "$.data", "array<variant>").alias("_a"))
     return _explode_positions(parsed, "_a", ("frame_id",)).select(
         "frame_id", "pos", F.to_json("_e").alias("element")
     )
@@ -185,7 +186,8 @@ def flatten(frames: DataFrame) -> DataFrame:
 def element_times(frames: DataFrame) -> DataFrame:
     """Every data element that is an object with an integer ``t`` inside years 1-9999:
     ``frame_id, pos, t, iso`` (``t`` as UTC text, truncated to the second)."""
-    parsed = frames.select("frame_id", F.try_variant_get(strict_json(F.col("value")), "$.data", "array<variant>").alias("_a"))
+    doc = with_json(frames, ("frame_id",), "_doc", F.col("value"))
+    parsed = doc.select("frame_id", F.try_variant_get("_doc", "$.data", "array<variant>").alias("_a"))
     elems = _explode_positions(parsed, "_a", ("frame_id",))
     t = F.try_variant_get(F.col("_e"), "$.t", "variant")
     is_object = F.try_variant_get(F.col("_e"), "$", _ELEMENT).isNotNull()

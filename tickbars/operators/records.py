@@ -15,14 +15,14 @@ from pyspark.sql import functions as F
 
 from tickbars.functions.timefmt import timestamp_to_iso
 from tickbars.functions.wire import (
+    WIRE_FIELDS,
     decode_fields,
     encode_trade,
     strict_json,
     strings_from_fields,
     utf8_text,
-    wire_fields,
 )
-from tickbars.operators.parsed import with_parsed
+from tickbars.operators.parsed import with_json, with_parsed
 
 RECORD_ID = ("topic", "partition", "offset")
 
@@ -43,21 +43,26 @@ def value_utf8(records: DataFrame, keep: Sequence[str] = RECORD_ID) -> DataFrame
 
 
 def decode_typed(
-    records: DataFrame, keep: Sequence[str] = RECORD_ID, numeric: str = "double", coerce: bool = False
+    records: DataFrame,
+    keep: Sequence[str] = RECORD_ID,
+    numeric: str = "double",
+    coerce: bool = False,
+    text_times: bool = False,
 ) -> DataFrame:
     """``keep`` columns plus the wire trade ``ts, price, currency, volume`` of each value.
 
     The value is parsed once into a column of its own; the typed fields are
     read from it, so the parse is not repeated per field or by later filters.
+    ``decode_trade`` describes the options.
     """
-    parsed = with_parsed(records, keep, "_w", wire_fields(utf8_text(F.col("value"))))
-    d = decode_fields(F.col("_w"), numeric=numeric, coerce=coerce)
+    parsed = with_json(records, keep, "_w", utf8_text(F.col("value")), WIRE_FIELDS)
+    d = decode_fields(F.col("_w"), numeric=numeric, coerce=coerce, text_times=text_times)
     return parsed.select(*keep, d.alias("_d")).select(*keep, "_d.ts", "_d.price", "_d.currency", "_d.volume")
 
 
 def decode_strings(records: DataFrame, keep: Sequence[str] = RECORD_ID) -> DataFrame:
     """``keep`` columns plus the four wire fields read as text."""
-    parsed = with_parsed(records, keep, "_w", wire_fields(utf8_text(F.col("value"))))
+    parsed = with_json(records, keep, "_w", utf8_text(F.col("value")), WIRE_FIELDS)
     d = strings_from_fields(F.col("_w"))
     return parsed.select(*keep, d.alias("_d")).select(*keep, "_d.price", "_d.currency", "_d.ts", "_d.volume")
 
@@ -74,9 +79,8 @@ def decode_variant(
     text = utf8_text(F.col("value"))
     if fail_on_invalid:
         parsed = F.when(F.col("value").isNotNull(), strict_json(F.coalesce(text, F.col("value").cast("string")), F.parse_json))
-    else:
-        parsed = strict_json(text)
-    return with_parsed(records, keep, name, parsed)
+        return with_parsed(records, keep, name, parsed)
+    return with_json(records, keep, name, text)
 
 
 def key_text(key: Column) -> Column:
@@ -116,7 +120,7 @@ def validate(records: DataFrame) -> DataFrame:
     """
     text = utf8_text(F.col("value"))
     texts = records.select("partition", "offset", "timestamp", "value", text.alias("text"))
-    parsed = with_parsed(texts, texts.columns, "_w", wire_fields(F.col("text")))
+    parsed = with_json(texts, texts.columns, "_w", F.col("text"), WIRE_FIELDS)
     decoded = parsed.withColumn("_d", decode_fields(F.col("_w")))
     reason = (
         F.when(F.col("value").isNull() | (F.length(F.col("value")) == 0), F.lit("null_value"))

@@ -41,12 +41,12 @@ def decode_typed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_typed_float(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trades-topic records decoded with 32-bit float price and volume."""
-    return records.decode_typed(_records(spark, data_dir, "trades"), keep=("partition", "offset"), numeric="float").distinct()
+    return records.decode_typed(_records(spark, data_dir, "trades"), keep=("partition", "offset"), numeric="float", text_times=True).distinct()
 
 
 def decode_typed_coerce(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record decoded as a typed wire trade, accepting numbers quoted as text."""
-    return records.decode_typed(_records(spark, data_dir), coerce=True).distinct()
+    return records.decode_typed(_records(spark, data_dir), coerce=True, text_times=True).distinct()
 
 
 def decode_strings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,7 +142,7 @@ def records_to_candles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def relay_coerce_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """5-second per-symbol candles from the relay topic, its quoted numbers read as doubles."""
-    d = records.decode_typed(_records(spark, data_dir, "trades_relay"), keep=("partition", "offset"), coerce=True)
+    d = records.decode_typed(_records(spark, data_dir, "trades_relay"), keep=("partition", "offset"), coerce=True, text_times=True)
     return candles.ohlc(d, "5 seconds", by=("currency",), tiebreak=("partition", "offset"))
 
 

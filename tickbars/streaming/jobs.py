@@ -35,17 +35,19 @@ def trade_candles(
     numeric: str = "double",
     watermark: str = "10 seconds",
     clock_allowance_seconds: int | None = None,
+    text_times: bool = False,
 ) -> DataFrame:
     """Candles from a stream of topic records, finalised by an event-time watermark.
 
-    Values are decoded as wire trades (prices of type ``numeric``); records
+    Values are decoded as wire trades (prices of type ``numeric``, with
+    ``text_times`` only times written as text); records
     without an event time are dropped.  With ``clock_allowance_seconds``,
     records whose event time runs further ahead of their publish time are left
     out first, so one bad clock cannot move the watermark past every open
     window.  Ties in event time are broken by partition and offset.
     """
     decoded = records.decode_typed(
-        records.on_topic(stream, topic), keep=("partition", "offset", "timestamp"), numeric=numeric
+        records.on_topic(stream, topic), keep=("partition", "offset", "timestamp"), numeric=numeric, text_times=text_times
     )
     if clock_allowance_seconds is not None:
         decoded = records.within_clock_allowance(decoded, clock_allowance_seconds)
