@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickbars.llm.text import LOWER, held_out, led_by_newlines, read_documents, sums_by_text, text_blocks
@@ -91,6 +91,16 @@ def build_trees(languages: list[str], language: np.ndarray, sequence: np.ndarray
     return trees
 
 
+def is_drawn(language: Column, rows: dict[str, int], training_rows: int) -> Column:
+    """Whether a document trains its language, by a hash of its id; each language gets an equal share of ``training_rows``.
+
+    ``rows`` has the number of documents by language. The hash is compared in full, so that the largest ones are drawn from too.
+    """
+    share = {name: min(1.0, training_rows / len(rows) / count) for name, count in rows.items()}
+    shares = F.create_map(*[F.lit(x) for pair in share.items() for x in pair])
+    return F.shiftrightunsigned(F.xxhash64("doc_id"), 11) * F.lit(2.0**-53) < shares[language]
+
+
 def fit_languages(docs: DataFrame, training_rows: int = TRAINING_ROWS) -> ContextTrees | None:
     """Learn from the documents that name a language, but for the held-out fourth; None if there are none.
 
@@ -101,9 +111,7 @@ def fit_languages(docs: DataFrame, training_rows: int = TRAINING_ROWS) -> Contex
     if not rows:
         return None
     languages = sorted(rows)
-    share = training_rows / len(languages)
-    drawn = F.create_map(*[F.lit(x) for lang in languages for x in (lang, int(min(1.0, share / rows[lang]) * (1 << 20)))])
-    sample = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < drawn[F.col("lang")])
+    sample = known.where(is_drawn(F.col("lang"), rows, training_rows))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
