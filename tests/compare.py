@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-TABLES = ("ticks", "topic_records", "feed_frames", "instruments")
+TABLES = ("ticks", "topic_records", "feed_frames", "instruments", "relay_copies")
 
 
 def spark_rows(df: DataFrame) -> list[tuple]:

@@ -16,10 +16,14 @@ after it: a hot symbol is reduced on the map side before it is shuffled.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickbars.operators.running import with_running_max
+
 CANDLE_COLUMNS = ("window_start", "window_end", "open", "close", "max", "min")
 
 
@@ -204,3 +208,25 @@ def closed_window_rows(df: DataFrame, watermark: str, size: str = "5 seconds", t
     mark = F.to_timestamp(F.lit(watermark))
     bounded = window_bounds(df, size, ts)
     return bounded.where(F.col("window_end") <= mark).drop("window_start").withColumn("watermark", mark)
+
+
+def late_row_effects(df: DataFrame, arrived: str = "timestamp", delay_seconds: int = 10, size: str = "5 seconds", tiebreak: Sequence[str] = ()) -> DataFrame:
+    """Windows of which a continuous stream drops rows as late, with their candle over all rows and over those it keeps.
+
+    Rows have ``ts``, ``price`` and the time they ``arrived``, and come in that order. A row is late when its window has
+    ended by the greatest ``ts`` that arrived earlier, less the delay. ``wrong`` tells whether the ``live_`` values differ.
+    """
+    timed = window_bounds(df, size).withColumn("_at", F.unix_micros(arrived))
+    timed = with_running_max(timed, "_at", "ts", "_newest")
+    late = F.coalesce(F.unix_micros("window_end") <= F.unix_micros("_newest") - delay_seconds * 1_000_000, F.lit(False))
+    rows = timed.withColumn("_late", late).withColumn("_live", F.when(~late, F.col("price")))
+    live = candle_aggregates("ts", tiebreak, "_live")
+    names = ("open", "close", "max", "min")
+    out = rows.groupBy("window_start", "window_end").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_if("_late").alias("dropped"),
+        *candle_aggregates("ts", tiebreak),
+        *[value.alias(f"live_{name}") for name, value in zip(names, live)],
+    )
+    same = reduce(and_, [F.col(name).eqNullSafe(F.col(f"live_{name}")) for name in names])
+    return out.where("dropped > 0").withColumn("wrong", ~same)

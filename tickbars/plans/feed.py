@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickbars.functions.timefmt import utc_date
-from tickbars.operators import candles, feed, stats, symbols
-from tickbars.sinks.writers import write_jsonl, write_table
+from tickbars.operators import candles, feed, records, stats, symbols
+from tickbars.operators.running import with_running_max
+from tickbars.sinks.writers import staged_table, write_jsonl, write_table
 from tickbars.sources.tables import read_table
 from tickbars.workspace import new_run_dir
 
@@ -112,6 +113,27 @@ def subscribed_feed_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     return symbols.keep_symbols(trades, subscribed).distinct()
 
 
+def feed_price_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each received feed trade beside the last price that its symbol was published at by then, and the ratio of the two."""
+    trades = feed.normalize(_frames(spark, data_dir), strict=False, extra=("received_at",))
+    trades = trades.select("frame_id", "pos", "currency", "price", F.unix_micros("received_at").alias("at")).distinct()
+    published = records.decode_typed(
+        records.on_topic(read_table(spark, data_dir, "topic_records"), "trades"), keep=("partition", "offset", "timestamp")
+    )
+    known = published.where(F.col("currency").isNotNull() & (F.col("price") > 0)).select(
+        "currency",
+        F.unix_micros("timestamp").alias("at"),
+        F.struct("timestamp", "partition", "offset", F.col("price").alias("known_price")).alias("known"),
+    )
+    # copies of a record change no maximum
+    both = staged_table(trades.unionByName(known, allowMissingColumns=True), "feed_price_check")
+    found = with_running_max(both, "at", "known", "last", by=("currency",), inclusive=True).where("frame_id is not null")
+    return found.select(
+        "frame_id", "pos", "currency", "price", "last.known_price", F.col("last.timestamp").alias("known_at"),
+        (F.col("price") / F.col("last.known_price")).alias("ratio"),
+    )
+
+
 WIRE_TRADE_TYPED = T.StructType(
     [
         T.StructField("price", T.DoubleType()),

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickbars.operators import candles, records, stats, topic_log
-from tickbars.sinks.writers import write_table
+from tickbars.sinks.writers import staged_table, write_table
 from tickbars.sources.tables import read_table
 from tickbars.workspace import new_run_dir
 
@@ -189,3 +189,11 @@ def topic_key_skew(spark: SparkSession, data_dir: str) -> DataFrame:
         "partitions",
         (F.col("records") / F.col("topic_records")).alias("share"),
     )
+
+
+def watermark_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """5-second candles that a continuous stream gets wrong because its 10 s watermark drops late records, and the right ones."""
+    position = ("partition", "offset")
+    d = records.decode_typed(_records(spark, data_dir, "trades"), keep=(*position, "timestamp"), numeric="float", text_times=True)
+    on_time = records.within_clock_allowance(d, CLOCK_ALLOWANCE_SECONDS).select(*position, "timestamp", "ts", "price").distinct()
+    return candles.late_row_effects(staged_table(on_time, "watermark_loss"), tiebreak=position)

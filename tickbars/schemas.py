@@ -69,7 +69,19 @@ RELAY_COPY = T.StructType(
     ]
 )
 
+# Records made from feed frames, each with its frame's id and its position there.
+PUBLISHED_TRADE = T.StructType(
+    [
+        T.StructField("frame_id", T.LongType()),
+        T.StructField("pos", T.IntegerType()),
+        T.StructField("key", T.BinaryType()),
+        T.StructField("value", T.BinaryType()),
+        T.StructField("topic", T.StringType()),
+    ]
+)
+
 TABLE_SCHEMAS = {
+    "published_trades": PUBLISHED_TRADE,
     "relay_copies": RELAY_COPY,
     "topic_records": TOPIC_RECORD,
     "feed_frames": FEED_FRAME,

@@ -22,9 +22,9 @@ def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trig
 
     A stream takes no single file as its path but does take a pattern, so the
     last letter of the name is written as one.  New files that land in the
-    table's folder are picked up by later runs on the same checkpoint.
+    table's folder, or in folders of it, are picked up by later runs on the same checkpoint.
     """
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(f"{folder}/{name}.parque[t]")

@@ -218,6 +218,28 @@ def run_ingest_frames(
     return run_batches(frames.dropDuplicates(["frame_id"]), land, checkpoint, trigger=trigger)
 
 
+def publish_trades(frames: DataFrame, topic: str = "trades") -> DataFrame:
+    """A stream of feed frames as symbol-keyed wire-trade records, each with its frame's id and its position there."""
+    encoded = records.encode_keyed_text(feed.normalize(frames.dropDuplicates(["frame_id"])), keep=("frame_id", "pos"))
+    return encoded.withColumn("topic", F.lit(topic))
+
+
+def run_publish_trades(frames: DataFrame, archive: str, checkpoint: str, trigger: dict | None = None) -> RunResult:
+    """Append the trades of arriving frames to a topic's archive, whose readers see each micro-batch whole or not at all."""
+    return run_to_files(publish_trades(frames), archive, checkpoint, trigger=trigger)
+
+
+def published_candles(stream: DataFrame, size: str = "5 seconds", watermark: str = "10 seconds") -> DataFrame:
+    """All-symbol candles with 32-bit prices from a stream of the records that ``publish_trades`` made."""
+    decoded = records.decode_typed(stream, keep=("frame_id", "pos"), numeric="float", text_times=True)
+    return candles.ohlc(decoded, size, tiebreak=("frame_id", "pos"), watermark=watermark)
+
+
+def run_published_candles(stream: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None) -> RunResult:
+    """Append each finished candle of published trades once to a Parquet sink."""
+    return run_to_files(published_candles(stream), sink, checkpoint, trigger=trigger)
+
+
 def to_live_topic(servers: str, topic: str = "trades") -> Callable[[DataFrame, int], None]:
     """Publish micro-batches to a live Kafka topic (needs the Kafka connector); a replayed batch is sent again."""
     return lambda encoded, _: write_topic(encoded, servers, topic)

@@ -8,6 +8,7 @@ keeps running until it is stopped.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -41,7 +42,7 @@ def _finish(query: StreamingQuery) -> RunResult:
     return _result(query)
 
 
-def run_to_files(
+def start_to_files(
     df: DataFrame,
     path: str | None,
     checkpoint: str,
@@ -49,12 +50,8 @@ def run_to_files(
     fmt: str = "parquet",
     options: dict[str, str] | None = None,
     trigger: dict | None = None,
-) -> RunResult:
-    """Drain the available input into a sink of format ``fmt``.
-
-    File sinks (``path`` given) commit each batch exactly once through their
-    own log; other sinks, such as ``kafka``, take their target from ``options``.
-    """
+) -> StreamingQuery:
+    """Start what ``run_to_files`` describes and return while it runs."""
     writer = (
         df.writeStream.format(fmt)
         .outputMode(output_mode)
@@ -62,9 +59,31 @@ def run_to_files(
         .options(**(options or {}))
         .trigger(**(trigger or AVAILABLE_NOW))
     )
-    if path is not None:
-        writer = writer.option("path", path)
-    return _finish(writer.start())
+    return (writer if path is None else writer.option("path", path)).start()
+
+
+def wait_until_idle(query: StreamingQuery, every_seconds: float = 0.2) -> None:
+    """Wait until a running query has processed all that has arrived and given out what its watermark has closed."""
+    query.processAllAvailable()
+    while query.isActive and (query.lastProgress is None or query.lastProgress["numInputRows"]):
+        time.sleep(every_seconds)  # the batch that follows the last rows, or an idle report, reads none
+
+
+def run_to_files(
+    df: DataFrame,
+    path: str | None,
+    checkpoint: str,
+    output_mode: str = "append",
+    fmt: str = "parquet",
+    options: dict[str, str] | None = None,
+    trigger: dict | None = None,
+) -> RunResult:
+    """Drain the available input into a sink of format ``fmt``.
+
+    File sinks (``path`` given) commit each batch exactly once through their
+    own log; other sinks, such as ``kafka``, take their target from ``options``.
+    """
+    return _finish(start_to_files(df, path, checkpoint, output_mode, fmt, options, trigger))
 
 
 def run_batches(
