@@ -95,8 +95,13 @@ def test_latest_table_ignores_arrival_order(spark, work_dir):
     jobs.run_latest_table(stream_folder(spark, f"{work_dir}/in", "topic_records"), table, ck)
     land(spark, f"{work_dir}/in/2", [(1, 1, 0, b"A", b"a1"), (2, 2, 0, b"B", b"b2"), (3, 3, 0, b"C", b"c3"), (4, 4, 0, None, b"x")], topic="t")
     jobs.run_latest_table(stream_folder(spark, f"{work_dir}/in", "topic_records"), table, ck)
-    out = {bytes(r.key): bytes(r.value) for r in jobs.read_latest_table(spark, table).collect()}
-    assert out == {b"A": b"a5", b"": b"e", b"C": b"c3"}
+    live = lambda: {bytes(r.key): bytes(r.value) for r in jobs.read_latest_table(spark, table).collect()}
+    assert live() == {b"A": b"a5", b"": b"e", b"C": b"c3"}
+    jobs.fold_latest_table(spark, table)
+    assert live() == {b"A": b"a5", b"": b"e", b"C": b"c3"}
+    land(spark, f"{work_dir}/in/3", [(8, 8, 0, b"A", None), (9, 9, 0, b"D", b"d9")], topic="t")
+    jobs.run_latest_table(stream_folder(spark, f"{work_dir}/in", "topic_records"), table, ck)
+    assert live() == {b"": b"e", b"C": b"c3", b"D": b"d9"}
 
 
 def test_relay_refuses_its_own_topic(spark):

@@ -148,12 +148,11 @@ def ingest_frames_to_jsonl_files(spark: SparkSession, frames: DataFrame, out: st
     """Strictly normalise frames into JSON-lines files at ``out/trades`` and
     quarantine rejected frames in a Parquet table at ``out/rejects``."""
     trades_path, rejects_path = f"{out}/trades", f"{out}/rejects"
-    cut = feed.cut_frames(frames.distinct(), strict=True).persist()
-    try:
-        write_jsonl(feed.trades(cut, strict=True).select("price", "currency", "ts", "volume"), trades_path)
-        write_table(feed.rejected(cut).select("frame_id", "pos", "value"), rejects_path)
-    finally:
-        cut.unpersist()
+    cut = feed.cut_frames(frames.distinct(), strict=True)
+    cut = cut.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value")))
+    cut = staged_table(cut, "cut_frames")  # parsed once; each output reads only its own columns
+    write_jsonl(feed.trades(cut, strict=True).select("price", "currency", "ts", "volume"), trades_path)
+    write_table(feed.rejected(cut).select("frame_id", "pos", "value"), rejects_path)
     return trades_path, rejects_path
 
 

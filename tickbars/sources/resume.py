@@ -25,9 +25,8 @@ def read_on(records: DataFrame, out: str, progress: str, run: int) -> None:
     A run that failed before it saved its progress is repeated with the same number and replaces what it wrote.
     """
     spark = records.sparkSession
-    before = spark.createDataFrame([], _PROGRESS)
-    for earlier in range(1, run):
-        before = before.unionByName(spark.read.schema(_PROGRESS).parquet(f"{progress}/run={earlier}"))
+    # one scan, however many runs there were; this run's own progress is there if it failed after saving it
+    before = spark.read.schema(f"{_PROGRESS}, run int").parquet(progress).where(F.col("run") < run) if run > 1 else spark.createDataFrame([], _PROGRESS)
     unread(records, before).write.mode("overwrite").parquet(f"{out}/run={run}")
     written = spark.read.schema(records.schema).parquet(f"{out}/run={run}")
     reached = written.groupBy(*PARTITION).agg(F.max("offset").alias("last_offset"))

@@ -17,14 +17,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickbars.operators import candles, feed, records
+from tickbars.operators.topic_log import compact
 from tickbars.schemas import TOPIC_RECORD, TOPIC_RECORD_COLUMNS
 from tickbars.sinks.writers import write_topic
 from tickbars.streaming.runner import RunResult, run_batches, run_rows, run_to_files
-from tickbars.streaming.versioned import read_parts, write_parts
+from tickbars.streaming.versioned import complete_versions
 
 RECORD_TIEBREAK = ("partition", "offset")
-#: Parts of the latest-value table; a batch rewrites those that its keys fall into.
-LATEST_PARTS = 64
 
 
 def trade_candles(
@@ -156,34 +155,35 @@ def latest_changes(stream: DataFrame) -> DataFrame:
 
 def read_latest_table(spark, table: str) -> DataFrame:
     """The live records of a table that ``run_latest_table`` keeps; empty before its first batch."""
-    return read_parts(spark, table, TOPIC_RECORD).where(F.col("value").isNotNull())
+    folds = complete_versions(spark, table, "folded")
+    folded, rows = folds[-1] if folds else (-1, None)
+    rows = spark.read.schema(TOPIC_RECORD).parquet(rows) if rows else spark.createDataFrame([], TOPIC_RECORD)
+    later = [path for batch, path in complete_versions(spark, f"{table}/changes", "batch") if batch > folded]
+    return compact(rows.unionByName(spark.read.schema(TOPIC_RECORD).parquet(*later))) if later else rows
+
+
+def fold_latest_table(spark, table: str) -> None:
+    """Write the table's current rows as a new starting point, so that reading it needs only the changes after that.
+
+    Run it now and then, also while the stream goes on. Older changes stay in their folders until they are cleared away.
+    """
+    batches = complete_versions(spark, f"{table}/changes", "batch")
+    if batches:
+        # a batch that ends meanwhile is in the folded rows too, and reading its changes again alters nothing
+        read_latest_table(spark, table).write.mode("overwrite").parquet(f"{table}/folded={batches[-1][0]}")
 
 
 def run_latest_table(stream: DataFrame, table: str, checkpoint: str, trigger: dict | None = None) -> RunResult:
     """Maintain a table of the latest record per key.
 
-    Keys fall into parts by hash.  Each micro-batch rewrites the parts of its
-    changed keys, with those keys' rows replaced, as a new version named by the
-    batch id; a replayed batch replaces its own version.  Deletion markers stay in
-    the table, so that a part that loses its last key is rewritten too, and are left out
-    when it is read.
+    Each micro-batch writes only its changed keys, deletion markers among them, to a folder named by its id, and
+    replaces it if it is replayed. Readers take the latest record of each key; ``fold_latest_table`` keeps them fast.
     """
 
-    def merge(changed: DataFrame, batch_id: int) -> None:
-        spark = changed.sparkSession
-        part = F.pmod(F.xxhash64("key"), F.lit(LATEST_PARTS)).alias("part")
-        changed = changed.select(*TOPIC_RECORD_COLUMNS, part).persist()
-        try:
-            touched = [str(row["part"]) for row in changed.select("part").distinct().collect()]
-            if not touched:
-                return
-            stored = read_parts(spark, table, TOPIC_RECORD, before=batch_id, only=touched).select("*", part)
-            kept = stored.join(changed.select("topic", "partition", "key"), ["topic", "partition", "key"], "left_anti")
-            write_parts(kept.unionByName(changed), table, batch_id, "part")
-        finally:
-            changed.unpersist()
+    def append(changed: DataFrame, batch_id: int) -> None:
+        changed.write.mode("overwrite").parquet(f"{table}/changes/batch={batch_id}")
 
-    return run_batches(latest_changes(stream), merge, checkpoint, output_mode="update", trigger=trigger)
+    return run_batches(latest_changes(stream), append, checkpoint, output_mode="update", trigger=trigger)
 
 
 def run_ingest_frames(
