@@ -7,7 +7,9 @@ A wrapper is a regular expression without alternatives over a page's tags and
 text slots.  It starts as one page's token stream, in which runs of equal
 neighbours fold into a repeated group; then the template's other streams are
 aligned with it one after another, and what only some have becomes optional.
-The slots of the finished wrapper that belong to the article give the text.
+Text that stands in the same place on every page of a template is part of the wrapper
+too; only text that differs is a slot.  The slots of the finished wrapper that belong to
+the article give the text.
 
 Only distinct token streams are aligned, in parts that are merged at the end,
 so a host with most of the pages is no single task's work.
@@ -19,16 +21,25 @@ import html
 import json
 import re
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from difflib import SequenceMatcher
+from functools import reduce
+from itertools import chain
+from operator import add
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import xxhash
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Parts of a template's distinct token streams that are aligned at the same time, and of its pages in the last join.
 PARTS = 32
 SLOT = "#text"
+#: A template's own texts are at most this share of what its pages say.
+MOST_FIXED = 0.25
+#: Fewer pages than this may have a text in common by chance.
+LEAST_PAGES = 20
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -181,6 +192,45 @@ def template_of(paths: Iterable[tuple[str, ...]]) -> str:
     return " ".join(sorted(map("/".join, sections)))
 
 
+@dataclass
+class PageTexts:
+    """What some pages of one template say outside its asides: number of pages, characters in all, and the texts that every page has.
+
+    A text is named by the hash of its place and itself, as ``text_key`` gives it in Spark, and has its length.
+    """
+
+    pages: int
+    characters: int
+    shared: dict[str, int]
+
+    @classmethod
+    def of(cls, slots: list[tuple[tuple[str, ...], str]]) -> PageTexts:
+        texts = {_text_key("/".join(path), text): len(text) for path, text in slots if not _is_aside(path)}
+        return cls(1, sum(texts.values()), texts)
+
+    def __add__(self, other: PageTexts) -> PageTexts:
+        both = {key: size for key, size in self.shared.items() if key in other.shared}
+        return PageTexts(self.pages + other.pages, self.characters + other.characters, both)
+
+    def fixed(self) -> list[int]:
+        """The shared texts if they belong to the template; where they are most of a page, the pages are copies of one article."""
+        few = sum(self.shared.values()) * self.pages <= MOST_FIXED * self.characters
+        return sorted(map(int, self.shared)) if few and self.pages >= LEAST_PAGES else []
+
+    def dump(self) -> str:
+        return json.dumps([self.pages, self.characters, self.shared])
+
+
+def _text_key(path: str, text: str) -> str:
+    value = xxhash.xxh64_intdigest(text.encode(), xxhash.xxh64_intdigest(path.encode(), 42))
+    return str(value - (value >> 63 << 64))
+
+
+def text_key(path: Column, text: Column) -> Column:
+    """Names a text at its place."""
+    return F.xxhash64(path, text)
+
+
 def _merge(parts: Iterator[tuple[list, dict[tuple[str, ...], int]]]) -> tuple[list, dict[tuple[str, ...], int]]:
     wrapper, sizes, last = None, {}, None
     for stream, own in parts:
@@ -206,37 +256,47 @@ def host_of(url):
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """host, template, ``wrapper`` as JSON and ``slots``, the paths of its main slots."""
-
-    def streams(pages: pa.Array) -> pa.Array:
-        rows = []
-        for page in pages:
-            slots = list(text_slots(page.as_py()))
-            sizes: dict[tuple[str, ...], int] = {}
-            for path, text in slots:
-                sizes[path] = sizes.get(path, 0) + len(text)
-            places = json.dumps(sorted(sizes))
-            rows.append({"template": template_of(sizes), "stream": json.dumps(token_stream(slots)), "places": places, "sizes": _dump([], sizes)})
-        return pa.array(rows, pa.struct([(name, pa.string()) for name in ("template", "stream", "places", "sizes")]))
-
-    found = F.arrow_udf(streams, "struct<template: string, stream: string, places: string, sizes: string>")("html")
-    rows = pages.select(host_of("url").alias("host"), found.alias("s")).select("host", F.xxhash64("s.template").alias("template"), "s.stream", "s.places", "s.sizes")
-    # folding hides how deep elements are nested, so pages with the same stream can have text in different places
-    seen = rows.groupBy("host", "template", "stream", "places").agg(F.max("sizes").alias("sizes"))
+    """host, template, ``wrapper`` as JSON, ``slots``, the paths of its main slots, and ``fixed``, the keys of the template's own texts."""
+
+    names = ["host", "template", "stream", "places", "sizes", "texts"]
+
+    def streams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            # folding hides how deep elements are nested, so pages with the same stream can have text in different places
+            found: dict[tuple[str, ...], tuple[str, PageTexts]] = {}
+            for host, page in zip(batch.column("host"), batch.column("html")):
+                slots = list(text_slots(page.as_py()))
+                sizes: dict[tuple[str, ...], int] = {}
+                for path, text in slots:
+                    sizes[path] = sizes.get(path, 0) + len(text)
+                key = host.as_py(), template_of(sizes), json.dumps(token_stream(slots)), json.dumps(sorted(sizes))
+                own = _dump([], sizes), PageTexts.of(slots)
+                before = found.get(key)
+                found[key] = (max(before[0], own[0]), before[1] + own[1]) if before else own
+            rows = [(*key, sizes, texts.dump()) for key, (sizes, texts) in found.items()]
+            yield pa.RecordBatch.from_arrays([pa.array(column, pa.string()) for column in (zip(*rows) if rows else [()] * len(names))], names)
+
+    rows = pages.select(host_of("url").alias("host"), "html").mapInArrow(streams, ", ".join(f"{name} string" for name in names))
+    rows = rows.withColumn("template", F.xxhash64("template"))
+    seen = rows.groupBy("host", "template", "stream", "places").agg(F.max("sizes").alias("sizes"), F.collect_list("texts").alias("texts"))
+
+    def common(texts: Iterable[str]) -> str:
+        return reduce(add, (PageTexts(*json.loads(text)) for text in texts)).dump()
 
     def part(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["stream", "places"])
         merged = _merge((json.loads(stream), _load(sizes)[1]) for stream, sizes in zip(rows["stream"], rows["sizes"]))
-        return rows[["host", "template", "part"]].iloc[:1].assign(partial=[_dump(*merged)])
+        return rows[["host", "template", "part"]].iloc[:1].assign(partial=[_dump(*merged)], texts=[common(chain.from_iterable(rows["texts"]))])
 
     def whole(rows: pd.DataFrame) -> pd.DataFrame:
         wrapper, sizes = _merge(map(_load, rows.sort_values("part")["partial"]))
         slots = sorted(map("/".join, main_slots(wrapper, sizes)))
-        return rows[["host", "template"]].iloc[:1].assign(wrapper=[json.dumps(wrapper)], slots=[slots])
+        fixed = PageTexts(*json.loads(common(rows["texts"]))).fixed()
+        return rows[["host", "template"]].iloc[:1].assign(wrapper=[json.dumps(wrapper)], slots=[slots], fixed=[fixed])
 
     parted = seen.withColumn("part", F.pmod(F.hash("stream"), F.lit(PARTS)))
-    partial = parted.groupBy("host", "template", "part").applyInPandas(part, "host string, template bigint, part int, partial string")
-    return partial.groupBy("host", "template").applyInPandas(whole, "host string, template bigint, wrapper string, slots array<string>")
+    partial = parted.groupBy("host", "template", "part").applyInPandas(part, "host string, template bigint, part int, partial string, texts string")
+    return partial.groupBy("host", "template").applyInPandas(whole, "host string, template bigint, wrapper string, slots array<string>, fixed array<bigint>")
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -251,12 +311,12 @@ def extract_text(pages: DataFrame) -> DataFrame:
         block = pa.struct([("path", pa.string()), ("text", pa.string())])
         return pa.array(rows, pa.struct([("template", pa.string()), ("blocks", pa.list_(block))]))
 
-    wrappers = infer_wrappers(pages).select("host", "template", "slots", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))).alias("part"))
+    wrappers = infer_wrappers(pages).select("host", "template", "slots", "fixed", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))).alias("part"))
     parsed = F.arrow_udf(parse, "struct<template: string, blocks: array<struct<path: string, text: string>>>")("html")
     rows = pages.select("page_id", "url", host_of("url").alias("host"), F.pmod(F.hash("page_id", "url"), F.lit(PARTS)).alias("part"), parsed.alias("p"))
     rows = rows.select("page_id", "url", "host", "part", F.xxhash64("p.template").alias("template"), "p.blocks")
     joined = rows.join(wrappers.hint("shuffle_hash"), ["host", "template", "part"])
-    main = F.filter("blocks", lambda block: F.array_contains("slots", block["path"]))
+    main = F.filter("blocks", lambda b: F.array_contains("slots", b["path"]) & ~F.array_contains("fixed", text_key(b["path"], b["text"])))
     return joined.select("page_id", "url", F.array_join(F.transform(main, lambda block: block["text"]), " ").alias("text"))
 
 
