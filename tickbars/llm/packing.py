@@ -1,7 +1,7 @@
 """Pack token sequences into as few fixed-length training sequences as possible.
 
 Documents are tokenized once and cut only where they exceed the capacity.
-Their pieces are dealt into groups of a few thousand, and a grouping genetic
+Their pieces are dealt into groups of about equal tokens, and a grouping genetic
 algorithm packs each group: a solution is a set of bins, crossover copies whole
 well-filled bins from one parent into the other, drops bins that now hold a
 piece twice, and puts the displaced pieces back by best fit.  Every group evolves on
@@ -28,8 +28,8 @@ from tickbars.llm.tokens import word_encoder
 
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
-#: Pieces in a group: enough small ones to fill the gaps of the large ones, and little memory.
-GROUP_PIECES = 4096
+#: Sequences that a group's tokens fill: each group leaves about half a sequence empty. Very short pieces are so many that they end a group.
+GROUP_SEQUENCES, GROUP_PIECES = 512, 1 << 18
 ISLANDS, EPOCHS, GENERATIONS, POPULATION = 4, 2, 12, 6
 #: Crossover copies bins filled to at least this share.
 WELL_FILLED = 0.99
@@ -144,7 +144,8 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
 
     ``pieces`` must be a written table, as it is read more than once.  Sequences are gapless from offset 0.
     """
-    groups = -(-pieces.count() // GROUP_PIECES) or 1
+    count, tokens = pieces.agg(F.count("*"), F.coalesce(F.sum("length"), F.lit(0))).first()
+    groups = max(1, -(-count // GROUP_PIECES), -(-tokens // (GROUP_SEQUENCES * capacity)))
     dealt = pieces.withColumn("deal", F.monotonically_increasing_id())
     grouped = staged(
         dealt.groupBy(F.pmod(F.xxhash64("deal"), F.lit(groups)).alias("pack_group")).agg(
