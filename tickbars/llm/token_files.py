@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from tickbars.llm.byte_tokens import byte_encoder
 from tickbars.llm.elias_fano import EliasFano
-from tickbars.llm.text import read_documents, staged
+from tickbars.llm.text import read_documents
 from tickbars.workspace import new_run_dir
 
 #: Ids read at a time; a longer document is read whole.
@@ -40,33 +40,19 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
         return file.read()
 
 
-def encode_documents(docs: DataFrame, tokenizer_json: str, end_id: int) -> DataFrame:
-    """``doc_id`` and ``ids``, the bytes of the text's token ids and ``end_id``; a null text is empty."""
-
-    def encode(texts: pa.Array) -> pa.Array:
-        encoder = byte_encoder(tokenizer_json)
-        ids, bounds = encoder.ids(texts)
-        ids = np.insert(ids, bounds[1:], end_id).astype(f"<u{encoder.width}")
-        ends = (bounds + np.arange(len(bounds))) * encoder.width
-        return pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(ids)])
-
-    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.arrow_udf(encode, "binary")("text").alias("ids"))
-
-
 def write_token_files(docs: DataFrame, folder: str, tokenizer_json: str, end_id: int) -> None:
     """Write the token ids of every document's whole text to ``folder``, which all executors reach.
 
     Columns used: ``doc_id`` (a whole number) and ``text``. A null text counts as empty and so has only the end id.
-    Documents without an id come first; those that share one stand together, ordered by a hash of their ids. An empty
-    table gives no files. Ids are cut into files by ranges of document ids, so neither one document's
-    repeats nor the size of the corpus decide how much a task holds.
+    Documents without an id come first; those that share one stand together, ordered by a hash of their texts. An
+    empty table gives no files. Texts are dealt to files by ranges of document ids and encoded as they are written, so
+    a task holds one batch of texts at a time.
     """
-    width = byte_encoder(tokenizer_json).width
-    encoded = staged(encode_documents(docs, tokenizer_json, end_id), "token-ids")
-    order = [F.col("doc_id").asc_nulls_first(), F.xxhash64("ids")]
+    order = [F.col("doc_id").asc_nulls_first(), F.xxhash64("text")]
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, path = fs.FileSystem.from_uri(folder)
+        encoder = byte_encoder(tokenizer_json)
         part = TaskContext.get().partitionId()
         name = f"part-{part:05d}-{uuid.uuid4().hex}"
         sizes, doc_ids, out = [], [], None
@@ -76,11 +62,9 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_json: str, end_id:
             if out is None:
                 store.create_dir(path, recursive=True)
                 out = store.open_output_stream(f"{path}/{name}.tokens")
-            ids = batch.column("ids").cast(pa.large_binary())
-            _, ends, data = ids.buffers()
-            ends = np.frombuffer(ends, np.int64)[ids.offset : ids.offset + len(ids) + 1]
-            out.write(data.slice(int(ends[0]), int(ends[-1] - ends[0])))
-            sizes.append(np.diff(ends) // width)
+            ids, bounds = encoder.ids(batch.column("text"))
+            out.write(np.insert(ids, bounds[1:], end_id).astype(f"<u{encoder.width}"))
+            sizes.append(np.diff(bounds) + 1)
             doc_ids.append(batch.column("doc_id"))
         if out is None:
             return
@@ -92,9 +76,9 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_json: str, end_id:
             index.write(np.array([least, doc_ids.null_count], "<i8").tobytes())
             index.write(EliasFano.encode(ends).to_bytes())
             index.write(EliasFano.encode(known.astype(np.uint64) - np.uint64(least % (1 << 64))).to_bytes())
-        yield pa.RecordBatch.from_pylist([{"part": part, "name": name, "width": width, "documents": len(ends), "tokens": int(ends[-1])}])
+        yield pa.RecordBatch.from_pylist([{"part": part, "name": name, "width": encoder.width, "documents": len(ends), "tokens": int(ends[-1])}])
 
-    ranged = encoded.repartitionByRange(*order).sortWithinPartitions(*order)
+    ranged = docs.select(F.col("doc_id").cast("bigint"), "text").repartitionByRange(*order).sortWithinPartitions(*order)
     parts = sorted(ranged.mapInArrow(write, _PART).collect())  # one row for each file
     starts = np.concatenate(([0], np.cumsum([row["tokens"] for row in parts]))).astype(np.int64).tolist()
     rows = [(*row, start) for row, start in zip(parts, starts)]
