@@ -234,10 +234,11 @@ def measures(texts: pa.Array) -> pa.Array:
 
 
 def judge_quality(docs: DataFrame) -> DataFrame:
-    """doc_id, lang, the counts, bits, base_failed and kept of every document.
+    """doc_id, lang, the counts, base_failed, kept and bits of every document.
 
     A text fails the base rules with fewer than 50 words, or if more than half of them lie in repeated windows.  Those
     that pass are kept if their bits lie in their language's band; documents without a language form one of their own.
+    Null and empty texts have no words and so fail.
     """
     counts = F.arrow_udf(measures, ", ".join(f"{name} bigint" for name in _COUNTS).join(("struct<", ">")))
     measured = docs.select("doc_id", "lang", *row_key(), F.xxhash64("text").alias("text_hash"), counts("text").alias("m"))
@@ -251,7 +252,7 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     bands = bands.select("band", (F.col("q")[0] - reach).alias("lowest"), (F.col("q")[1] + reach).alias("highest"))
     inside = F.coalesce(F.col("bits").between(F.col("lowest"), F.col("highest")), F.lit(False))
     rows = judged.join(bands, F.col("lang").eqNullSafe(F.col("band")), "left")
-    return rows.select("doc_id", "lang", *_COUNTS, "bits", "base_failed", (~F.col("base_failed") & inside).alias("kept"))
+    return rows.select("doc_id", "lang", *_COUNTS, "base_failed", (~F.col("base_failed") & inside).alias("kept"), "bits")
 
 
 def quality_report(spark: SparkSession, sf_dir: str) -> DataFrame:
