@@ -9,10 +9,12 @@ long document costs hardly more than a short one, since its many regions need
 little time to yield enough darts.
 
 Documents with the same shingles form one class before anything is compared.
-Classes that agree on a band of coordinates share a bucket, and all classes of a
-bucket are compared by their exact shingle weights: pair by pair in a small
-bucket, block by block as products of matrices in a crowded one.  Linked classes
-are joined into groups by label propagation.
+Classes that agree on a band of coordinates share a bucket.  A crowded bucket,
+such as that of a form filled in many times, is first divided by the rarest
+shingles of its classes, which two similar classes must share.  Then all classes
+of a bucket are compared by their exact shingle weights: pair by pair in a small
+one, block by block as products of matrices in one that is still crowded.  Linked
+classes are joined into groups by label propagation.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -35,8 +38,8 @@ _DARTS = _COORDINATES * (np.log(_COORDINATES) + 2)
 _SHINGLE_BITS = np.uint64(40)
 #: Classes in a bucket that are still compared pair by pair.
 PAIRED_CLASSES = 16
-#: Classes in a block of a crowded bucket; every two blocks meet in one step, which holds both.
-BLOCK_CLASSES = 512
+#: Classes and regions in a block of a crowded bucket, on average; every two blocks meet in one step, which holds both.
+BLOCK_CLASSES, BLOCK_REGIONS = 512, 1 << 20
 
 
 def shingle_regions(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -123,6 +126,12 @@ def region_sets(texts: pa.Array) -> pa.Array:
     return pa.array(out, pa.binary())
 
 
+def region_lists(packed: pa.Array) -> pa.Array:
+    """The packed regions as lists of numbers."""
+    offsets = np.concatenate(([0], np.cumsum(pc.binary_length(packed).to_numpy(zero_copy_only=False) // 4)))
+    return pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(np.frombuffer(b"".join(packed.to_pylist()), np.int32)))
+
+
 def similarities(ones: pa.Array, others: pa.Array) -> pa.Array:
     """Weighted Jaccard similarity of two packed sets of regions."""
     out = []
@@ -183,7 +192,7 @@ def block_links(bands: np.ndarray, sets: list[np.ndarray], block: np.ndarray, nu
 
 def crowded_links(crowded: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """``a``, ``b`` and ``n_links`` from each step over blocks of crowded buckets: b has so many links and is joined with a."""
-    blocks = F.ceil(F.col("size") / BLOCK_CLASSES)
+    blocks = F.ceil(F.greatest(F.col("size") / BLOCK_CLASSES, F.col("regions") / BLOCK_REGIONS))
     own = F.pmod(F.xxhash64("shingles", "number"), blocks)
     placed = crowded.select("shingles", "number", "band", own.alias("block"), F.explode(F.sequence(F.lit(0).cast("bigint"), blocks - 1)).alias("met"))
     step = ["number", "band", F.least("block", "met").alias("low"), F.greatest("block", "met").alias("high")]
@@ -216,6 +225,37 @@ def connected(links: DataFrame) -> DataFrame:
             return labels.select("node", "label")
 
 
+def parted(buckets: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """``buckets`` without the pairs that can't be similar: each is divided into parts, which are buckets of their own.
+
+    Let all regions be ordered from rare to common.  The first one that two similar classes share is then among the
+    first ``n - similarity * n + 1`` of the larger class, and ``m - 2 * similarity / (1 + similarity) * m + 1`` of the
+    smaller one, for n and m regions.  Classes that meet there, over any number of others, form a part, so no similar
+    pair is lost.  A class that meets no other leaves its bucket.
+    """
+    size = F.octet_length("regions") / 4
+    regions = sets.join(buckets.select("shingles").distinct(), "shingles", "left_semi")
+    regions = regions.select("shingles", size.alias("n"), F.explode(F.arrow_udf(region_lists, "array<int>")("regions")).alias("region"))
+    times = regions.groupBy("region").agg(F.count("*").alias("times")).where("times > 1")
+    # regions that no other class has come first, so only the number of the others is needed
+    met = regions.join(times, "region").groupBy("shingles", "n").agg(F.array_sort(F.collect_list(F.struct("times", "region"))).alias("met"))
+    needed = [F.ceil(share * F.col("n") - 1e-6) for share in (similarity, 2 * similarity / (1 + similarity))]
+    as_larger, as_smaller = (F.greatest(F.size("met") - least + 1, F.lit(0)).cast("int") for least in needed)
+    first = met.select("shingles", as_smaller.alias("as_smaller"), F.posexplode(F.slice("met", F.lit(1), as_larger)).alias("place", "at"))
+    first = staged(first.select("shingles", "at.region", (F.col("place") < F.col("as_smaller")).alias("smaller")), "near-copy-rare-regions")
+    hubs = first.where("smaller").groupBy("region").agg(F.min("shingles").alias("a"))
+    parts = connected(first.join(hubs, "region").select("a", F.col("shingles").alias("b")).where("a <> b"))
+    divided = buckets.join(parts.withColumnRenamed("node", "shingles"), "shingles")
+    return divided.select("shingles", "number", F.xxhash64("band", "label").alias("band"))
+
+
+def sized(buckets: DataFrame, sizes: DataFrame | None = None) -> DataFrame:
+    """Buckets of two classes or more with their ``size``, and the sum of their classes' ``regions`` if ``sizes`` has these."""
+    rows = buckets if sizes is None else buckets.join(sizes, "shingles")
+    sums = [F.count("*").alias("size"), *([] if sizes is None else [F.sum("n").alias("regions")])]
+    return buckets.join(rows.groupBy("number", "band").agg(*sums).where("size > 1"), ["number", "band"])
+
+
 def near_copy_groups(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Row key, doc_id, group_id and n_links of every document.
 
@@ -226,16 +266,18 @@ def near_copy_groups(docs: DataFrame, similarity: float = SIMILARITY) -> DataFra
     members = staged(signed.select("doc_id", *ROW_KEY, "s.*"), "near-copy-signatures")
     classes = members.where("shingles is not null").groupBy("shingles").agg(F.min("doc_id").alias("first_id"))
     bands = members.select("shingles", F.posexplode("bands").alias("number", "band")).distinct()
-    size = F.count("*").over(Window.partitionBy("number", "band"))
-    buckets = staged(bands.withColumn("size", size).where("size > 1"), "near-copy-buckets")
-    small = buckets.where(F.col("size") <= PAIRED_CLASSES).groupBy("number", "band").agg(F.collect_list("shingles").alias("others"))
-    each = small.select("number", F.explode("others").alias("a"), "others").select("number", "a", F.explode("others").alias("b"))
-    pairs = staged(each.where("a < b").groupBy("a", "b").agg(F.min("number").alias("number")), "near-copy-candidates")
+    buckets = staged(sized(bands), "near-copy-buckets")
     wanted = buckets.select("shingles").distinct()
     one_each = members.groupBy("shingles").agg(F.min(F.struct(*ROW_KEY, "bands")).alias("k")).join(wanted, "shingles").select("shingles", "k.*")
     sets = docs.select(*row_key(), F.arrow_udf(region_sets, "binary")("text").alias("regions"))
     sets = sets.join(one_each.hint("shuffle_hash"), ROW_KEY).select("shingles", "regions", "bands").dropDuplicates(["shingles"])
     sets = staged(sets, "near-copy-regions")
+    parts = parted(buckets.where(F.col("size") > PAIRED_CLASSES), sets, similarity)
+    parts = staged(sized(parts, sets.select("shingles", (F.octet_length("regions") / 4).alias("n"))), "near-copy-parts")
+    small = buckets.unionByName(parts.drop("regions")).where(F.col("size") <= PAIRED_CLASSES)
+    small = small.groupBy("number", "band").agg(F.collect_list("shingles").alias("others"))
+    each = small.select("number", F.explode("others").alias("a"), "others").select("number", "a", F.explode("others").alias("b"))
+    pairs = staged(each.where("a < b").groupBy("a", "b").agg(F.min("number").alias("number")), "near-copy-candidates")
     one, other = (sets.select(F.col("shingles").alias(n), F.col("regions").alias(f"{n}_regions"), F.col("bands").alias(f"{n}_bands")) for n in "ab")
     compared = pairs.join(other, "b").join(one, "a")
     alike = F.arrow_udf(similarities, "double")("a_regions", "b_regions")
@@ -243,7 +285,7 @@ def near_copy_groups(docs: DataFrame, similarity: float = SIMILARITY) -> DataFra
     first_shared = F.array_position(F.zip_with("a_bands", "b_bands", lambda x, y: x == y), F.lit(True)) - 1
     similar = compared.select("a", "b", (first_shared == F.col("number")).cast("bigint").alias("n_links"), alike.alias("similarity"))
     links = staged(similar.where(F.col("similarity") >= similarity).drop("similarity"), "near-copy-similar")
-    crowded = staged(crowded_links(buckets.where(F.col("size") > PAIRED_CLASSES), sets, similarity), "near-copy-crowded")
+    crowded = staged(crowded_links(parts.where(F.col("size") > PAIRED_CLASSES), sets, similarity), "near-copy-crowded")
     labels = connected(links.select("a", "b").unionByName(crowded.where("a <> b").select("a", "b")))
     counted = links.select(F.explode(F.array("a", "b")).alias("shingles"), "n_links").unionByName(crowded.select(F.col("b").alias("shingles"), "n_links"))
     degree = counted.groupBy("shingles").agg(F.sum("n_links").alias("n_links"))
