@@ -232,13 +232,23 @@ def text_key(path: Column, text: Column) -> Column:
 
 
 def _merge(parts: Iterator[tuple[list, dict[tuple[str, ...], int]]]) -> tuple[list, dict[tuple[str, ...], int]]:
-    wrapper, sizes, last = None, {}, None
+    """One wrapper for all streams, and the summed sizes.
+
+    Only wrappers of equally many streams are aligned, up to the last steps: a stream would otherwise be held against
+    all that came before it, at a cost that grows with the square of their number.
+    """
+    merged: list[tuple[int, list]] = []
+    sizes, last = {}, None
     for stream, own in parts:
         if stream != last:
-            wrapper, last = stream if wrapper is None else align(wrapper, stream), stream
+            streams, wrapper, last = 1, stream, stream
+            while merged and merged[-1][0] == streams:
+                streams, wrapper = 2 * streams, align(merged.pop()[1], wrapper)
+            merged.append((streams, wrapper))
         for path, size in own.items():
             sizes[path] = sizes.get(path, 0) + size
-    return wrapper or [], sizes
+    wrappers = [wrapper for _, wrapper in reversed(merged)]
+    return reduce(lambda later, earlier: align(earlier, later), wrappers) if wrappers else [], sizes
 
 
 def _dump(wrapper: list, sizes: dict[tuple[str, ...], int]) -> str:
