@@ -36,6 +36,8 @@ _COORDINATES = BANDS * BAND_ROWS
 #: Darts that a document expects to see before the first look; coordinates still empty then double its time.
 _DARTS = _COORDINATES * (np.log(_COORDINATES) + 2)
 _SHINGLE_BITS = np.uint64(40)
+#: Counters that tell rare regions from common ones, a power of two; the driver holds them all.
+REGION_COUNTERS = 1 << 20
 #: Classes in a bucket that are still compared pair by pair.
 PAIRED_CLASSES = 16
 #: Classes and regions in a block of a crowded bucket, on average; every two blocks meet in one step, which holds both.
@@ -132,6 +134,28 @@ def region_lists(packed: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(np.frombuffer(b"".join(packed.to_pylist()), np.int32)))
 
 
+def rarest_regions(packed: pa.Array, times: np.ndarray, similarity: float) -> pa.Array:
+    """Per packed set the ``regions`` among which it first meets every similar set, from rare to common.
+
+    The first ``smaller`` of them are enough if the other set is the larger one.  Region r is as common as
+    ``times[r % len(times)]`` says.  Regions that share a counter only seem more common than they are: any order
+    that all sets have in common finds every similar pair.
+    """
+    regions, smaller = [], []
+    for one in packed:
+        one = np.frombuffer(one.as_py(), np.uint32)
+        seen = times[one % len(times)]
+        order = np.lexsort((one, seen))
+        as_larger, as_smaller = (
+            len(one) - int(np.ceil(share * len(one) - 1e-6)) + 1 for share in (similarity, 2 * similarity / (1 + similarity))
+        )
+        # a region that was counted once is in no other set
+        alone = int((seen == 1).sum())
+        regions.append(one[order[alone:as_larger]].view(np.int32))
+        smaller.append(max(as_smaller - alone, 0))
+    return pa.StructArray.from_arrays([pa.array(regions, pa.list_(pa.int32())), pa.array(smaller, pa.int32())], ["regions", "smaller"])
+
+
 def similarities(ones: pa.Array, others: pa.Array) -> pa.Array:
     """Weighted Jaccard similarity of two packed sets of regions."""
     out = []
@@ -231,18 +255,17 @@ def parted(buckets: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     Let all regions be ordered from rare to common.  The first one that two similar classes share is then among the
     first ``n - similarity * n + 1`` of the larger class, and ``m - 2 * similarity / (1 + similarity) * m + 1`` of the
     smaller one, for n and m regions.  Classes that meet there, over any number of others, form a part, so no similar
-    pair is lost.  A class that meets no other leaves its bucket.
+    pair is lost.  A class that meets no other leaves its bucket.  Regions are counted in a table of fixed size that
+    every task holds, so only these first ones are shuffled to meet each other.
     """
-    size = F.octet_length("regions") / 4
-    regions = sets.join(buckets.select("shingles").distinct(), "shingles", "left_semi")
-    regions = regions.select("shingles", size.alias("n"), F.explode(F.arrow_udf(region_lists, "array<int>")("regions")).alias("region"))
-    times = regions.groupBy("region").agg(F.count("*").alias("times")).where("times > 1")
-    # regions that no other class has come first, so only the number of the others is needed
-    met = regions.join(times, "region").groupBy("shingles", "n").agg(F.array_sort(F.collect_list(F.struct("times", "region"))).alias("met"))
-    needed = [F.ceil(share * F.col("n") - 1e-6) for share in (similarity, 2 * similarity / (1 + similarity))]
-    as_larger, as_smaller = (F.greatest(F.size("met") - least + 1, F.lit(0)).cast("int") for least in needed)
-    first = met.select("shingles", as_smaller.alias("as_smaller"), F.posexplode(F.slice("met", F.lit(1), as_larger)).alias("place", "at"))
-    first = staged(first.select("shingles", "at.region", (F.col("place") < F.col("as_smaller")).alias("smaller")), "near-copy-rare-regions")
+    sets = sets.join(buckets.select("shingles").distinct(), "shingles", "left_semi")
+    counted = sets.select(F.explode(F.arrow_udf(region_lists, "array<int>")("regions")).alias("region"))
+    counted = counted.groupBy(F.col("region").bitwiseAND(REGION_COUNTERS - 1).alias("counter")).agg(F.count("*").alias("times")).toArrow()
+    times = np.zeros(REGION_COUNTERS, np.int64)
+    times[counted["counter"].to_numpy()] = counted["times"].to_numpy()
+    rarest = F.arrow_udf(lambda regions: rarest_regions(regions, times, similarity), "struct<regions: array<int>, smaller: int>")
+    first = sets.select("shingles", rarest("regions").alias("r")).select("shingles", "r.smaller", F.posexplode("r.regions").alias("place", "region"))
+    first = staged(first.select("shingles", "region", (F.col("place") < F.col("smaller")).alias("smaller")), "near-copy-rare-regions")
     hubs = first.where("smaller").groupBy("region").agg(F.min("shingles").alias("a"))
     parts = connected(first.join(hubs, "region").select("a", F.col("shingles").alias("b")).where("a <> b"))
     divided = buckets.join(parts.withColumnRenamed("node", "shingles"), "shingles")
