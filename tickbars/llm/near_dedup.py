@@ -19,10 +19,11 @@ classes are joined into groups by label propagation.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -128,10 +129,14 @@ def region_sets(texts: pa.Array) -> pa.Array:
     return pa.array(out, pa.binary())
 
 
-def region_lists(packed: pa.Array) -> pa.Array:
-    """The packed regions as lists of numbers."""
-    offsets = np.concatenate(([0], np.cumsum(pc.binary_length(packed).to_numpy(zero_copy_only=False) // 4)))
-    return pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(np.frombuffer(b"".join(packed.to_pylist()), np.int32)))
+def region_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``counter`` and ``times``: how many regions of a task's packed sets fall to each counter that has any."""
+    times = np.zeros(REGION_COUNTERS, np.int64)
+    for batch in batches:
+        for one in batch.column("regions"):
+            np.add.at(times, np.frombuffer(one.as_py(), np.uint32) % REGION_COUNTERS, 1)
+    counters = np.flatnonzero(times)
+    yield pa.RecordBatch.from_arrays([pa.array(counters), pa.array(times[counters])], ["counter", "times"])
 
 
 def rarest_regions(packed: pa.Array, times: np.ndarray, similarity: float) -> pa.Array:
@@ -255,12 +260,12 @@ def parted(buckets: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     Let all regions be ordered from rare to common.  The first one that two similar classes share is then among the
     first ``n - similarity * n + 1`` of the larger class, and ``m - 2 * similarity / (1 + similarity) * m + 1`` of the
     smaller one, for n and m regions.  Classes that meet there, over any number of others, form a part, so no similar
-    pair is lost.  A class that meets no other leaves its bucket.  Regions are counted in a table of fixed size that
-    every task holds, so only these first ones are shuffled to meet each other.
+    pair is lost.  A class that meets no other leaves its bucket.  Each task counts its regions in a table of fixed
+    size, and then holds the sum of all tables, so only these first regions become rows and are shuffled to meet.
     """
     sets = sets.join(buckets.select("shingles").distinct(), "shingles", "left_semi")
-    counted = sets.select(F.explode(F.arrow_udf(region_lists, "array<int>")("regions")).alias("region"))
-    counted = counted.groupBy(F.col("region").bitwiseAND(REGION_COUNTERS - 1).alias("counter")).agg(F.count("*").alias("times")).toArrow()
+    counted = sets.select("regions").mapInArrow(region_counts, "counter bigint, times bigint")
+    counted = counted.groupBy("counter").agg(F.sum("times").alias("times")).toArrow()
     times = np.zeros(REGION_COUNTERS, np.int64)
     times[counted["counter"].to_numpy()] = counted["times"].to_numpy()
     rarest = F.arrow_udf(lambda regions: rarest_regions(regions, times, similarity), "struct<regions: array<int>, smaller: int>")
